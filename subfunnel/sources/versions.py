@@ -1,0 +1,74 @@
+"""Tables replaced by writing a new version beside the old one.
+
+A job that "replaces" its output writes a fresh folder ``v=<time>-<id>``
+under the table's base path and readers take the newest complete version.
+Nothing is deleted, so a failed or interrupted run never damages the version
+readers see, and a rerun simply becomes the newest version.
+"""
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def new_version_path(base: str) -> str:
+    """A fresh, lexicographically newer version folder under ``base``."""
+    return f"{base.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def list_versions(spark: SparkSession, base: str) -> list[str]:
+    """Complete versions under ``base``, oldest first."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(VERSION_PREFIX):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS_MARKER)):
+                out.append(st.getPath().toString())
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Newest complete version folder, or None."""
+    v = list_versions(spark, base)
+    return v[-1] if v else None
+
+
+def write_version(df: DataFrame, base: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version of the table at ``base``; returns its path."""
+    path = new_version_path(base)
+    w = df.write.format(fmt)
+    for k, v in options.items():
+        w = w.option(k, v)
+    w.save(path)
+    return path
+
+
+def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    """The newest complete version of the table at ``base``."""
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {base}")
+    r = spark.read.format(fmt)
+    if schema is not None:
+        r = r.schema(schema)
+    for k, v in options.items():
+        r = r.option(k, v)
+    return r.load(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
