@@ -98,67 +98,60 @@ def refund_rate_by_country(events: DataFrame) -> DataFrame:
 
 
 def payment_data_audit(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """All raw-table checks as one long (check, item, value) table, one scan.
-
-    The scan feeds a grouping-sets aggregation: each row is counted once per
-    grouping set, partially aggregated per task, then shuffled.  Distinct-user
-    and duplicate-key counts take a second, much smaller aggregation over the
-    first one's groups.
+    """All raw-table checks as one long (check, item, value) table, in one scan.
+
+    Level 1 is a grouping-sets aggregation: each row is counted once per set
+    -- (theme, user), (user, event day), refund, product, payment type and the
+    whole table -- and combined map-side before the shuffle.  Level 2 reduces
+    those groups to one row per output category (distinct users per theme,
+    keys held more than once, row sums), and a generator turns each level-2
+    row into its output rows.  The plan is linear: one scan, two shuffles.
     """
-    dup_date = F.col("event_date")
+    keys = ["system_theme", "user_id", "event_date", "refund", "subscription_name", "payment_type"]
+    sets = {
+        "theme": ["system_theme", "user_id"],
+        "dup": ["user_id", "event_date"],
+        "refund": ["refund"],
+        "subscription_name": ["subscription_name"],
+        "payment_type": ["payment_type"],
+        "total": [],
+    }
+    # grouping_id has bit (n - 1 - i) set when keys[i] is not grouped.
+    gid = {name: sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols) for name, cols in sets.items()}
     base = events.select(
-        "user_id", dup_date.alias("event_date"), "system_theme", "refund", "subscription_name", "payment_type",
+        *keys,
         *[F.col(c).isNull().alias(f"_null_{i}") for i, c in enumerate(columns)],
         dated_before_install().alias("_early"),
     )
-    sets = [
-        ["system_theme", "user_id"],
-        ["user_id", "event_date"],
-        ["refund"],
-        ["subscription_name"],
-        ["payment_type"],
-        [],
-    ]
-    keys = ["system_theme", "user_id", "event_date", "refund", "subscription_name", "payment_type"]
-    grouped = base.groupingSets(sets, *keys).agg(
+    level1 = base.groupingSets(list(sets.values()), *keys).agg(
         F.count("*").alias("_rows"),
         *[F.count_if(F.col(f"_null_{i}")).alias(f"_nulls_{i}") for i in range(len(columns))],
         F.count_if(F.col("_early")).alias("_early_rows"),
         F.grouping_id().alias("_gid"),
     )
-    # grouping_id bit i is 1 when keys[i] is NOT grouped; compute each set's id.
-    def gid(cols):
-        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
-
-    g = {tuple(s): gid(s) for s in sets}
-    theme_users = (
-        grouped.where((F.col("_gid") == g[("system_theme", "user_id")]) & F.col("user_id").isNotNull())
-        .groupBy("system_theme")
-        .agg(F.count("*").alias("value"))
-        .select(F.lit("theme_users").alias("check"), F.col("system_theme").alias("item"), "value")
+    level2 = level1.groupBy("_gid", "system_theme", "refund", "subscription_name", "payment_type").agg(
+        F.count_if(F.col("user_id").isNotNull()).alias("_users"),
+        F.count_if(F.col("_rows") > 1).alias("_dups"),
+        F.sum("_rows").alias("_rows"),
+        *[F.sum(f"_nulls_{i}").alias(f"_nulls_{i}") for i in range(len(columns))],
+        F.sum("_early_rows").alias("_early_rows"),
     )
-    dup = (
-        grouped.where((F.col("_gid") == g[("user_id", "event_date")]) & (F.col("_rows") > 1))
-        .agg(F.count("*").alias("value"))
-        .select(F.lit("duplicate_keys").alias("check"), F.lit(None).cast("string").alias("item"), "value")
-    )
-    totals = grouped.where(F.col("_gid") == g[()])
-    total_items = [F.struct(F.lit("rows").alias("check"), F.lit(None).cast("string").alias("item"), F.col("_rows").alias("value"))]
-    total_items += [
-        F.struct(F.lit("nulls").alias("check"), F.lit(c).alias("item"), F.col(f"_nulls_{i}").alias("value"))
-        for i, c in enumerate(columns)
-    ]
-    total_items.append(
-        F.struct(F.lit("before_install").alias("check"), F.lit(None).cast("string").alias("item"), F.col("_early_rows").alias("value"))
+
+    def item(check: str, it, v) -> F.Column:
+        return F.struct(F.lit(check).alias("check"), (it if isinstance(it, F.Column) else F.lit(it)).cast("string").alias("item"),
+                        F.col(v).cast("long").alias("value"))
+
+    total_items = [item("rows", None, "_rows")]
+    total_items += [item("nulls", c, f"_nulls_{i}") for i, c in enumerate(columns)]
+    total_items.append(item("before_install", None, "_early_rows"))
+    g = F.col("_gid")
+    rows = (
+        F.when(g == gid["theme"], F.array(item("theme_users", F.col("system_theme"), "_users")))
+        .when(g == gid["dup"], F.array(item("duplicate_keys", None, "_dups")))
+        .when(g == gid["refund"], F.array(item("refund", F.lower(F.col("refund").cast("string")), "_rows")))
+        .when(g == gid["subscription_name"], F.array(item("subscription_name", F.col("subscription_name"), "_rows")))
+        .when(g == gid["payment_type"], F.array(item("payment_type", F.col("payment_type"), "_rows")))
+        .otherwise(F.array(*total_items))
     )
-    tot = totals.select(F.inline(F.array(*total_items)))
-    cats = []
-    for dim, label in (("refund", "refund"), ("subscription_name", "subscription_name"), ("payment_type", "payment_type")):
-        item = F.lower(F.col(dim).cast("string")) if dim == "refund" else F.col(dim)
-        cats.append(
-            grouped.where(F.col("_gid") == g[(dim,)]).select(F.lit(label).alias("check"), item.alias("item"), F.col("_rows").alias("value"))
-        )
-    out = tot.unionByName(theme_users).unionByName(dup)
-    for c in cats:
-        out = out.unionByName(c)
-    return out
+    # A theme whose rows all have a NULL id is reported with 0 users, as in users_by_theme.
+    return level2.select(F.inline(rows))

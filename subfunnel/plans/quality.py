@@ -132,8 +132,7 @@ PAYMENT_DATA_AUDIT_SQL = (
         for c in ["user_id", "install_date", "subscription_name", "payment_type", "event_date", "country",
                   "device_family", "device_type", "os_version", "language", "system_theme", "refund"]
     )
-    + """UNION ALL SELECT 'theme_users', system_theme, COUNT(DISTINCT user_id) FROM payment_events
-  WHERE user_id IS NOT NULL GROUP BY system_theme
+    + """UNION ALL SELECT 'theme_users', system_theme, COUNT(DISTINCT user_id) FROM payment_events GROUP BY system_theme
 UNION ALL SELECT 'duplicate_keys', NULL, COUNT(*) FROM (
   SELECT 1 FROM payment_events GROUP BY user_id, event_date HAVING COUNT(*) > 1) d
 UNION ALL SELECT 'before_install', NULL, COUNT(*) FROM payment_events
