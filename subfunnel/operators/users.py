@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subfunnel.functions.predicates import is_payment, is_trial
+from subfunnel.functions.ratios import ratio
 
 
 def trial_users(events: DataFrame) -> DataFrame:
@@ -74,3 +75,15 @@ def region_user_payments(labelled: DataFrame) -> DataFrame:
     return user_rollup(labelled, by=("region",)).select(
         "region", "user_id", "recurrent_count", F.col("has_trial").cast("int").alias("has_trial")
     )
+
+
+def trial_to_paid_conversion(events: DataFrame) -> DataFrame:
+    """Share of non-NULL trial users who also have a payment row; no trial user fails the job.
+
+    One rollup per user with two flags replaces the join of two user sets.
+    Dates and order are not checked.
+    """
+    ev = events.where(F.col("user_id").isNotNull())
+    flags = ev.groupBy("user_id").agg((F.count_if(is_trial()) > 0).alias("t"), (F.count_if(is_payment()) > 0).alias("p"))
+    counts = flags.agg(F.count_if(F.col("t") & F.col("p")).alias("tp"), F.count_if(F.col("t")).alias("t"))
+    return counts.select(ratio("tp", "t", on_zero="error", what="trial to paid conversion").alias("conversion_trial_to_first"))

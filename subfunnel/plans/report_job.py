@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subfunnel.functions.predicates import is_payment, is_trial
-from subfunnel.functions.ratios import ratio, round_ratio_half_up
+from subfunnel.functions.ratios import round_ratio_half_up
 from subfunnel.operators import cleaning, funnel, quality, segments, users, value
 from subfunnel.schema import STAGE_COLUMNS
 from subfunnel.sources import versions
@@ -53,11 +52,7 @@ def audit_section(events: DataFrame) -> DataFrame:
 
 
 def trial_to_paid_section(events: DataFrame) -> DataFrame:
-    ev = events.where(F.col("user_id").isNotNull())
-    flags = ev.groupBy("user_id").agg((F.count_if(is_trial()) > 0).alias("t"), (F.count_if(is_payment()) > 0).alias("p"))
-    c = flags.agg(F.count_if(F.col("t") & F.col("p")).alias("tp"), F.count_if(F.col("t")).alias("t"))
-    wide = c.select(ratio("tp", "t", "error", "trial to paid conversion").alias("conversion_trial_to_first"))
-    return _long("trial_to_paid", wide)
+    return _long("trial_to_paid", users.trial_to_paid_conversion(events))
 
 
 def _funnel(events: DataFrame, population: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """User sets and per-user rollups."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from subfunnel.functions.predicates import is_payment, is_trial
-from subfunnel.functions.ratios import ratio
 from subfunnel.operators import cleaning, users
 from subfunnel.plans.sql import CLEAN_CTE, ROLLUP_CTE
 from subfunnel.sources.tables import payment_events
@@ -57,17 +54,8 @@ SELECT user_id, n AS recurrent_count FROM rollup WHERE has_trial AND user_id IS
 
 
 def trial_to_paid_conversion(spark: SparkSession, root: str) -> DataFrame:
-    """Share of raw trial users who also have a raw payment row.
-
-    One rollup per user with two flags replaces the join of two user sets;
-    no trial user at all fails the job.
-    """
-    ev = payment_events(spark, root).where(F.col("user_id").isNotNull())
-    flags = ev.groupBy("user_id").agg(
-        (F.count_if(is_trial()) > 0).alias("t"), (F.count_if(is_payment()) > 0).alias("p")
-    )
-    counts = flags.agg(F.count_if(F.col("t") & F.col("p")).alias("tp"), F.count_if(F.col("t")).alias("t"))
-    return counts.select(ratio("tp", "t", on_zero="error", what="trial to paid conversion").alias("conversion_trial_to_first"))
+    """Share of raw trial users who also have a raw payment row."""
+    return users.trial_to_paid_conversion(payment_events(spark, root))
 
 
 TRIAL_TO_PAID_CONVERSION_SQL = """WITH t AS (SELECT DISTINCT user_id FROM payment_events
