@@ -74,15 +74,16 @@ def fit_and_score(
     scored = model.transform(filled).withColumn("score", vector_to_array("probability")[1])
     held = scored.where(F.col("_holdout"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label, metricName="areaUnderROC").evaluate(held)
-    rate = train.agg(F.avg(label).alias("r"), F.count("*").alias("n"))
+    rate = train.select(F.avg(label)).scalar()
+    train_rows = train.select(F.count("*")).scalar()
     eps = 1e-15
     p = F.least(F.greatest(F.col("score"), F.lit(eps)), F.lit(1 - eps))
-    q = F.least(F.greatest(F.col("r"), F.lit(eps)), F.lit(1 - eps))
+    q = F.least(F.greatest(rate, F.lit(eps)), F.lit(1 - eps))
     y = F.col(label)
-    ev = held.crossJoin(F.broadcast(rate)).agg(
+    ev = held.agg(
         F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("holdout_log_loss"),
         F.avg(-(y * F.log(q) + (1 - y) * F.log(1 - q))).alias("baseline_log_loss"),
         F.count("*").alias("holdout_rows"),
-        F.first("n").alias("train_rows"),
+        F.first(train_rows).alias("train_rows"),
     ).withColumn("holdout_auc", F.lit(float(auc)))
     return scored.select(key, "score"), ev

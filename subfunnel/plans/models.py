@@ -54,7 +54,7 @@ def kaplan_meier_retention(spark: SparkSession, root: str, steps: int = KM_STEPS
     counts for all steps come from a single aggregation.
     """
     clean = cleaning.clean_events(payment_events(spark, root))
-    last_day = clean.agg(F.max("event_date").alias("_E"))
+    last_day = clean.select(F.max("event_date")).scalar()
     members = (
         clean.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -62,9 +62,7 @@ def kaplan_meier_retention(spark: SparkSession, root: str, steps: int = KM_STEPS
              F.count_if(is_payment()).alias("n"))
         .where(F.col("trial_date").isNotNull())
     )
-    m = members.crossJoin(F.broadcast(last_day)).select(
-        "n", (F.col("n") < F.floor(F.datediff("_E", "trial_date") / F.lit(7))).alias("churned")
-    )
+    m = members.select("n", (F.col("n") < F.floor(F.datediff(last_day, F.col("trial_date")) / F.lit(7))).alias("churned"))
     aggs = []
     for k in range(1, steps + 1):
         ch = F.col("churned") & (F.col("n") == k - 1)

@@ -45,13 +45,12 @@ def trial_conversion_model(spark: SparkSession, root: str) -> DataFrame:
 def renewal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Score paying users' chance of a fourth payment from attributes and first-payment timing."""
     clean = cleaning.clean_events(payment_events(spark, root))
-    last_day = clean.agg(F.max("event_date").alias("_E"))
+    last_day = clean.select(F.max("event_date")).scalar()
     pay = clean.where(is_payment() & F.col("user_id").isNotNull())
     first = F.min(F.struct("event_date", "install_date", *ATTRIBUTES))
     per_user = pay.groupBy("user_id").agg(first.alias("_p"), F.count("*").alias("_n"))
     ex = (
-        per_user.crossJoin(F.broadcast(last_day))
-        .where(F.datediff("_E", "_p.event_date") >= RENEWAL_MIN_DAYS)
+        per_user.where(F.datediff(last_day, F.col("_p.event_date")) >= RENEWAL_MIN_DAYS)
         .select(
             "user_id",
             (F.col("_n") >= RENEWAL_TARGET).cast("int").alias("label"),

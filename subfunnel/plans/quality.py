@@ -180,11 +180,10 @@ def shared_device_ids(spark: SparkSession, root: str) -> DataFrame:
     """User ids whose own rows contradict one device: several installs or trials.
 
     One aggregation per user; distinct counts inside it are reduced map-side,
-    and the table total comes from a separate one-row aggregate joined by
-    broadcast (it is a single row).
+    and the table total is a scalar subquery computed once.
     """
     ev = payment_events(spark, root)
-    total = ev.agg(F.count("*").alias("_all"))
+    total = ev.select(F.count("*")).scalar()
     per_user = (
         ev.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -196,9 +195,9 @@ def shared_device_ids(spark: SparkSession, root: str) -> DataFrame:
         )
         .where((F.col("install_dates") > 1) | (F.col("trials") > 1))
     )
-    return per_user.crossJoin(F.broadcast(total)).select(
+    return per_user.select(
         "user_id", "install_dates", "trials", "countries", "rows",
-        (F.col("rows").cast("double") / F.col("_all").cast("double")).alias("share"),
+        (F.col("rows").cast("double") / total.cast("double")).alias("share"),
     )
 
 
