@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from subfunnel.functions.predicates import is_clean
 from subfunnel.operators import funnel, reports, users
 from subfunnel.sources import exports, versions
+from subfunnel.sources.csv_files import write_edges_csv
 from subfunnel.sources.tables import PAYMENT_EXPORTS, read_table, table_path
 from subfunnel.workspace import job_dir
 
@@ -68,5 +69,5 @@ def sankey_export_job(spark: SparkSession, root: str) -> DataFrame:
     f_path = versions.write_version(f, f"{out}/funnel")
     f = spark.read.parquet(f_path)
     versions.write_version(reports.summary_metrics(f), f"{out}/summary_metrics")
-    edges_path = versions.write_version(reports.sankey_edges(f).coalesce(1), f"{out}/sankey_edges", fmt="csv", header="true")
+    edges_path = write_edges_csv(reports.sankey_edges(f), f"{out}/sankey_edges")
     return spark.read.schema(EDGE_SCHEMA).option("header", "true").csv(edges_path)

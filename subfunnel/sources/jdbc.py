@@ -1,0 +1,30 @@
+"""Reading the event table from a relational database over JDBC.
+
+The read is split into ``partitions`` parallel range queries on a numeric or
+date column, so no single task pulls the whole table.  Needs the database's
+JDBC driver on the Spark classpath.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_payments_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: str,
+    upper_bound: str,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The event table ``table`` at ``url``, read in ``partitions`` ranges of ``partition_column``."""
+    return spark.read.jdbc(
+        url=url,
+        table=table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=partitions,
+        properties=properties or {},
+    )

@@ -122,3 +122,30 @@ def test_sankey_export_writes_one_ordered_csv(spark, data_root):
         "1st Payment", "Churn after Trial", "2nd Payment", "Churn after 1st", "3rd Payment",
         "Churn after 2nd", "4th Payment", "Churn after 3rd", "5th Payment", "Churn after 4th",
     ]
+
+
+def test_read_payment_csv_binds_by_name(spark, scratch):
+    from subfunnel.sources.csv_files import read_payment_csv
+
+    path = os.path.join(scratch, "events.csv")
+    # Made-up rows: reordered columns, an unknown column, a quoted comma and '17.10'.
+    with open(path, "w") as fh:
+        fh.write("payment_type,user_id,extra,install_date,event_date,refund,device_type,os_version\n")
+        fh.write('free_trial,U1,x,2025-01-01,2025-01-01 09:30:00,False,"model_12, rev B",17.10\n')
+        fh.write("recurrent,U1,x,2025-01-01,2025-01-08,t,m,17.10\n")
+        fh.write("recurrent,,x,2025-01-01,,,m,18.0\n")
+    rows = read_payment_csv(spark, path).orderBy("event_date").collect()
+    assert [r["refund"] for r in rows] == [None, False, True]
+    assert rows[1]["device_type"] == "model_12, rev B" and rows[1]["os_version"] == "17.10"
+    assert rows[1]["event_date"] == dt.datetime(2025, 1, 1, 9, 30)
+    assert rows[0]["user_id"] is None and rows[0]["country"] is None
+
+
+def test_read_payment_csv_rejects_malformed_dates(spark, scratch):
+    from subfunnel.sources.csv_files import read_payment_csv
+
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w") as fh:
+        fh.write("user_id,install_date,event_date\nU1,2025-01-01,31/12/2025\n")
+    with pytest.raises(Exception):
+        read_payment_csv(spark, path).collect()
