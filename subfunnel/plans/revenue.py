@@ -1,6 +1,5 @@
 """Revenue and payment-timing jobs over clean payment rows."""
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the SQL statements of what the jobs return.
 
 The statements run on any engine with standard SQL over tables registered
 under their own names; they document results and back the tests.

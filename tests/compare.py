@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run in DuckDB."""
+"""Comparison of Spark results with result SQL run in DuckDB."""
 
 import datetime
 import math

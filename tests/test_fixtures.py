@@ -1,7 +1,6 @@
 """Hand-built inputs with known answers: the stored flow diagram, edge cases, zero policies."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from events import edge_case_rows, event, frame, golden_rows
 from subfunnel.operators import cleaning, funnel, quality, reports, segments, users, value

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what the SQL returns (DuckDB)."""
+"""Every job that has result SQL returns what the SQL returns (DuckDB)."""
 
 import importlib
 import inspect
@@ -35,7 +35,7 @@ def test_pairs_found():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, data_root, scale, name, fn, sql):
+def test_matches_result_sql(spark, data_root, scale, name, fn, sql):
     root = os.path.join(data_root, scale)
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
