@@ -243,7 +243,10 @@ FROM g"""
 
 def deduplicated_funnel_conversion_report(spark: SparkSession, root: str) -> DataFrame:
     """The rounded mixed funnel report after keeping one row per transaction."""
-    ev = earliest_per_key(payment_events(spark, root), ["transaction_id"], "received_at")
+    # Copies sharing transaction and arrival time are identical, so keeping only the
+    # columns the funnel reads before collapsing them changes nothing.
+    needed = ["transaction_id", "received_at", "user_id", "install_date", "event_date", "payment_type", "refund"]
+    ev = earliest_per_key(payment_events(spark, root).select(*needed), ["transaction_id"], "received_at")
     r = users.user_rollup(cleaning.clean_events(ev))
     return _rounded_report(funnel.funnel_counts(r, "mixed"))
 

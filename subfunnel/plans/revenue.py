@@ -1,6 +1,5 @@
 """Revenue and payment-timing jobs over clean payment rows."""
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,3 +118,50 @@ p AS (SELECT user_id, event_date, LAG(event_date) OVER (PARTITION BY user_id ORD
       FROM clean WHERE payment_type = 'recurrent' AND user_id IS NOT NULL)
 SELECT user_id, event_date, prev_event_date, CAST(event_date - prev_event_date AS INTEGER) AS gap_days
 FROM p WHERE prev_event_date IS NOT NULL AND (event_date - prev_event_date < 6 OR event_date - prev_event_date > 8)"""
+
+
+# Weeks since install covered by the revenue triangle.
+TRIANGLE_WEEKS = 26
+
+
+def install_cohort_revenue_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue per install week and week since install, with the cohort's trial users.
+
+    week_offset = floor((event_date - install_date) / 7) of each clean payment
+    row, 0..25; cohort_trials = distinct non-NULL users with a clean trial row
+    installed that week; net_revenue = 3.493 x payments; revenue_per_trial =
+    net_revenue / cohort_trials (NULL without trial users).  Only weeks with
+    payments appear.
+    """
+    clean = cleaning.clean_events(payment_events(spark, root)).withColumn("install_week", week_start("install_date"))
+    offset = F.floor(F.datediff("event_date", "install_date") / F.lit(7)).cast("int")
+    pay = (
+        clean.where(is_payment())
+        .select("install_week", offset.alias("week_offset"))
+        .where(F.col("week_offset") < TRIANGLE_WEEKS)
+        .groupBy("install_week", "week_offset")
+        .agg(F.count("*").alias("payments"))
+    )
+    trials = (
+        clean.where(is_trial() & F.col("user_id").isNotNull())
+        .groupBy("install_week")
+        .agg(F.count_distinct("user_id").alias("cohort_trials"))
+    )
+    net = (F.lit(NET_PROCEEDS) * F.col("payments")).cast("double")
+    return pay.join(trials, "install_week", "left").select(
+        "install_week", "week_offset", F.coalesce("cohort_trials", F.lit(0)).cast("long").alias("cohort_trials"),
+        "payments", net.alias("net_revenue"),
+        F.try_divide(net, F.col("cohort_trials").cast("double")).alias("revenue_per_trial"),
+    )
+
+
+INSTALL_COHORT_REVENUE_TRIANGLE_SQL = f"""WITH {CLEAN_CTE},
+c AS (SELECT *, date_trunc('week', install_date)::DATE AS install_week FROM clean),
+p AS (SELECT install_week, CAST(floor((event_date - install_date) / 7) AS INTEGER) AS week_offset, COUNT(*) AS payments
+      FROM c WHERE payment_type = 'recurrent' AND floor((event_date - install_date) / 7) < 26 GROUP BY 1, 2),
+t AS (SELECT install_week, COUNT(DISTINCT user_id) AS cohort_trials FROM c
+      WHERE payment_type = 'free_trial' AND user_id IS NOT NULL GROUP BY 1)
+SELECT p.install_week, p.week_offset, COALESCE(t.cohort_trials, 0) AS cohort_trials, p.payments,
+  CAST(3.493 * p.payments AS DOUBLE) AS net_revenue,
+  CASE WHEN COALESCE(t.cohort_trials, 0) = 0 THEN NULL ELSE CAST(3.493 * p.payments AS DOUBLE) / t.cohort_trials END AS revenue_per_trial
+FROM p LEFT JOIN t ON p.install_week = t.install_week"""

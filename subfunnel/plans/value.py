@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.operators import funnel, value
+from subfunnel.operators import cleaning, funnel, segments, users, value
 from subfunnel.plans.funnels import S, clean_rollup, population_funnel
+from subfunnel.plans.segments import REGION_CASE_SQL
 from subfunnel.plans.sql import ALL_USERS_FUNNEL_CTE, CLEAN_CTE, COHORT_FUNNEL_CTE, MIXED_FUNNEL_CTE
 from subfunnel.sources.tables import PRICE_PLANS, payment_events, read_table
 
@@ -197,3 +198,23 @@ h AS (SELECT * FROM (VALUES (6, 26), (12, 52)) v(horizon_months, payments_horizo
 SELECT CAST(h.horizon_months AS INTEGER) AS horizon_months, CAST(h.payments_horizon AS INTEGER) AS payments_horizon,
   k.s AS expected_payments, 3.493 * k.s AS ltv_per_trial, 3.493 * k.s * r.n0 AS projected_revenue
 FROM h JOIN k ON k.k = h.payments_horizon, r"""
+
+
+def ltv_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Trial-cohort expected payments and LTV (x 3.49) per marketing region.
+
+    Members are (region, user) pairs with a clean trial row, the region taken
+    per row from its country, so a user with rows in two regions counts in
+    both, as in the regional funnel.
+    """
+    labelled = segments.assign_region(cleaning.clean_events(payment_events(spark, root)))
+    f = funnel.funnel_counts(users.user_rollup(labelled, by=("region",)), "cohort", by=("region",))
+    e = value.expected_payments_column(S)
+    return f.select("region", "trials", e.alias("expected_payments"),
+                    (F.lit(float(value.ROUNDED_NET_PROCEEDS)) * e).alias("ltv"))
+
+
+LTV_BY_REGION_SQL = "WITH " + SEGMENT_COHORT_CTE.replace(
+    "SELECT * FROM payment_events\n", "SELECT *, " + REGION_CASE_SQL + " AS region FROM payment_events\n", 1
+).format(seg="region") + f"""
+SELECT region, n0 AS trials, {E_SQL} AS expected_payments, 3.49 * ({E_SQL}) AS ltv FROM r"""

@@ -9,6 +9,10 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Layout version of job folders; a change of checkpoint or table layout bumps it
+# so that a new release never resumes from state it cannot read.
+STATE_LAYOUT = "1"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails when none is configured."""
@@ -21,4 +25,4 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source, so reruns and restarts find their state."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/subfunnel/{job}/{tag}"
+    return f"{shared_root(spark)}/subfunnel/{STATE_LAYOUT}/{job}/{tag}"
