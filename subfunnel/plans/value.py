@@ -110,15 +110,15 @@ SELECT country, n0 AS trials, {E_SQL} AS expected_payments, 3.49 * ({E_SQL}) AS
 def ltv_by_subscription_plan(spark: SparkSession, root: str) -> DataFrame:
     """Trial-cohort LTV per plan at that plan's own price and commission.
 
-    The price list is a fixed handful of rows, so it is broadcast to the
-    per-plan funnel rows.
+    Both sides of the join are one row per plan; Spark's size estimate picks
+    a broadcast for them, with no hint that would force it for a large list.
     """
     e = segment_expected_payments(spark, root, ("subscription_name",))
     plans = read_table(spark, root, PRICE_PLANS).select(
         "subscription_name",
         (F.col("price_usd") * (F.lit(1) - F.col("store_commission"))).cast("double").alias("net_proceeds"),
     )
-    return e.join(F.broadcast(plans), "subscription_name", "left").select(
+    return e.join(plans, "subscription_name", "left").select(
         "subscription_name", "trials", "expected_payments", "net_proceeds",
         (F.col("net_proceeds") * F.col("expected_payments")).alias("ltv"),
     )
