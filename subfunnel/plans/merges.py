@@ -28,7 +28,8 @@ def merge_first_seen(spark: SparkSession, batch: DataFrame, committed_paths: lis
     """
     first = earliest_per_key(batch, ["transaction_id"], "received_at")
     if committed_paths:
-        seen = spark.read.parquet(*committed_paths).select("transaction_id")
+        # An explicit schema spares reading every merged file's footer on each merge.
+        seen = spark.read.schema("transaction_id string").parquet(*committed_paths)
         first = first.join(seen, "transaction_id", "left_anti")
     first.write.parquet(out)
 

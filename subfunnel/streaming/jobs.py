@@ -54,7 +54,7 @@ def streaming_transaction_dedup(spark: SparkSession, root: str, max_files_per_tr
         first = earliest_per_key(batch, ["transaction_id"], "received_at")
         paths = table.paths()
         if paths:
-            seen = spark.read.parquet(*paths).select("transaction_id")
+            seen = spark.read.schema("transaction_id string").parquet(*paths)
             first = first.join(seen, "transaction_id", "left_anti")
         table.write(first.select(*columns), batch_id)
 
