@@ -4,6 +4,8 @@ All of them are built-in Catalyst expressions, so simple ones reach the
 Parquet scan as pushed filters and the rest stay inside whole-stage codegen.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,19 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
 
 
+def received_between(ts: str, first_day: dt.date, end_day: dt.date) -> Column:
+    """Instants on UTC days first_day up to, not including, end_day.
+
+    A plain range on the column itself, so the Parquet scan receives it as a
+    pushed filter and skips row groups outside the range, unlike a test on
+    the derived UTC date.
+    """
+    start = dt.datetime(first_day.year, first_day.month, first_day.day, tzinfo=dt.timezone.utc)
+    end = dt.datetime(end_day.year, end_day.month, end_day.day, tzinfo=dt.timezone.utc)
+    c = F.col(ts)
+    return (c >= F.lit(start)) & (c < F.lit(end))
+
+
 def week_start(date: str | Column) -> Column:
     """The Monday on or before a date."""
     c = F.col(date) if isinstance(date, str) else date

@@ -7,12 +7,13 @@ started again reaches the same table: committed batches are skipped, an
 uncommitted batch's folder is ignored and written afresh.
 """
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.functions.predicates import utc_date
+from subfunnel.functions.predicates import received_between, utc_date
 from subfunnel.operators.acquisition import latest_reports
 from subfunnel.operators.dedup import earliest_per_key
 from subfunnel.sources import progress
@@ -55,7 +56,7 @@ def event_feed_incremental_merge(spark: SparkSession, root: str, max_batches: in
             continue
         if max_batches is not None and applied >= max_batches:
             break
-        batch = events.where(utc_date("received_at") == F.lit(day))
+        batch = events.where(received_between("received_at", day, day + dt.timedelta(days=1)))
         out = f"{base}/target/received_day={key}/run={uuid.uuid4().hex[:12]}"
         merge_first_seen(spark, batch.select(*columns), paths, out)
         progress.commit(spark, f"{base}/progress", key, out)
@@ -86,7 +87,9 @@ def ad_spend_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     for m in months:
         if last is not None and m <= last:
             continue
-        batch = feed.where(month == F.lit(m))
+        first = dt.date.fromisoformat(f"{m}-01")
+        following = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+        batch = feed.where(received_between("reported_at", first, following))
         merged = batch if current is None else spark.read.parquet(current).select(*columns).unionByName(batch)
         out = f"{base}/target/run={m}-{uuid.uuid4().hex[:12]}"
         latest_reports(merged).write.parquet(out)
