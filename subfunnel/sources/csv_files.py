@@ -14,6 +14,21 @@ from subfunnel.sources import versions
 from subfunnel.sources.exports import DATE_COLUMNS, parse_refund, parse_timestamp
 
 
+def parse_event_dates(events: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS) -> DataFrame:
+    """Text date columns as timestamp_ntz, in place; an empty or missing value stays missing.
+
+    Accepts 'YYYY-MM-DD' (midnight) and 'YYYY-MM-DD HH:MM:SS'.  Any other
+    non-empty text fails the job with the offending value, so a changed
+    export format is noticed instead of silently becoming missing dates.
+    """
+    out = {}
+    for c in columns:
+        v = F.when(F.col(c) != F.lit(""), F.col(c))
+        parsed = parse_timestamp(v)
+        out[c] = F.when(v.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"malformed {c}: "), v))).otherwise(parsed)
+    return events.withColumns(out)
+
+
 def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed events from CSV files with a header; missing columns are NULL, unknown ones dropped."""
     raw = (
@@ -27,17 +42,12 @@ def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
     present = set(raw.columns)
     text = {c: (F.col(c) if c in present else F.lit(None).cast("string")) for c in EVENT_COLUMNS}
     text = {c: F.when(v != F.lit(""), v) for c, v in text.items()}
-    out = {}
-    for c, v in text.items():
-        if c in DATE_COLUMNS:
-            parsed = parse_timestamp(v)
-            out[c] = F.when(v.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"malformed {c}: "), v))).otherwise(parsed)
-        elif c == "refund":
-            parsed = parse_refund(v)
-            out[c] = F.when(v.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("malformed refund: "), v))).otherwise(parsed)
-        else:
-            out[c] = v
-    return raw.select(*[out[c].alias(c) for c in EVENT_COLUMNS])
+    refund = text["refund"]
+    parsed_refund = parse_refund(refund)
+    text["refund"] = F.when(
+        refund.isNotNull() & parsed_refund.isNull(), F.raise_error(F.concat(F.lit("malformed refund: "), refund))
+    ).otherwise(parsed_refund)
+    return parse_event_dates(raw.select(*[v.alias(c) for c, v in text.items()]))
 
 
 def write_edges_csv(edges: DataFrame, base: str) -> str:

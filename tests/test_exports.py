@@ -149,3 +149,20 @@ def test_read_payment_csv_rejects_malformed_dates(spark, scratch):
         fh.write("user_id,install_date,event_date\nU1,2025-01-01,31/12/2025\n")
     with pytest.raises(Exception):
         read_payment_csv(spark, path).collect()
+
+
+def test_parse_event_dates_keeps_missing_and_rejects_malformed(spark):
+    from subfunnel.sources.csv_files import parse_event_dates
+
+    # Made-up text dates: both accepted forms, an empty and a missing value.
+    good = spark.createDataFrame(
+        [("U1", "2025-01-01", "2025-01-08 23:59:59"), ("U2", "", None)],
+        "user_id string, install_date string, event_date string",
+    )
+    rows = parse_event_dates(good).orderBy("user_id").collect()
+    assert rows[0]["install_date"] == dt.datetime(2025, 1, 1)
+    assert rows[0]["event_date"] == dt.datetime(2025, 1, 8, 23, 59, 59)
+    assert rows[1]["install_date"] is None and rows[1]["event_date"] is None
+    bad = spark.createDataFrame([("U3", "2025-02-30", "2025-01-01")], good.schema)
+    with pytest.raises(Exception, match="malformed install_date"):
+        parse_event_dates(bad).collect()

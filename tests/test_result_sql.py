@@ -10,7 +10,7 @@ import pytest
 import subfunnel.plans
 from compare import compare, duck
 
-ORDERED = {"subscription_name_counts", "payment_type_counts", "region_conversions", "sankey_edges", "summary_metrics"}
+ORDERED = {"subscription_name_counts", "payment_type_counts", "region_conversions", "sankey_edges", "summary_metrics", "write_sankey_csv"}
 
 
 def _pairs():
