@@ -8,7 +8,7 @@ reaches the exchange as one row per map task, not as all of its rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subfunnel.functions.predicates import is_payment, is_trial
@@ -87,3 +87,34 @@ def trial_to_paid_conversion(events: DataFrame) -> DataFrame:
     flags = ev.groupBy("user_id").agg((F.count_if(is_trial()) > 0).alias("t"), (F.count_if(is_payment()) > 0).alias("p"))
     counts = flags.agg(F.count_if(F.col("t") & F.col("p")).alias("tp"), F.count_if(F.col("t")).alias("t"))
     return counts.select(ratio("tp", "t", on_zero="error", what="trial to paid conversion").alias("conversion_trial_to_first"))
+
+
+def _first_by_date(date: Column, name: Column) -> Column:
+    """Ordering key: date, then a present name before a missing one, then the name."""
+    return F.struct(date.alias("d"), name.isNull().alias("missing"), name.alias("name"))
+
+
+def plan_paths(clean: DataFrame) -> DataFrame:
+    """Per non-NULL trial-cohort user: trial_plan, paid_plan and recurrent_count.
+
+    trial_plan is the subscription_name of the user's earliest clean trial
+    row, paid_plan that of its latest clean payment row (NULL without one);
+    ties on the day go to the smallest name, a missing name last.  One
+    grouping with partial aggregation, so a user id holding millions of rows
+    is combined on the map side before the shuffle.
+    """
+    name = F.col("subscription_name")
+    trial_key = F.when(is_trial(), _first_by_date(F.col("event_date"), name))
+    # Latest payment first: order by the negated day number.
+    pay_key = F.when(is_payment(), _first_by_date(-F.unix_date("event_date"), name))
+    return (
+        clean.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min(trial_key).alias("_t"),
+            F.min(pay_key).alias("_p"),
+            F.count_if(is_payment()).alias("recurrent_count"),
+        )
+        .where(F.col("_t").isNotNull())
+        .select("user_id", F.col("_t.name").alias("trial_plan"), F.col("_p.name").alias("paid_plan"), "recurrent_count")
+    )
