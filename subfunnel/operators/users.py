@@ -94,27 +94,49 @@ def _first_by_date(date: Column, name: Column) -> Column:
     return F.struct(date.alias("d"), name.isNull().alias("missing"), name.alias("name"))
 
 
-def plan_paths(clean: DataFrame) -> DataFrame:
-    """Per non-NULL trial-cohort user: trial_plan, paid_plan and recurrent_count.
+def plan_rollup(clean: DataFrame) -> DataFrame:
+    """One row per non-NULL (user_id, subscription_name): first trial day, last payment day, payments.
+
+    The first stage of the plan paths; a user id holding a large share of
+    all rows becomes one row per plan it used.
+    """
+    return (
+        clean.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "subscription_name")
+        .agg(
+            F.min(F.when(is_trial(), F.col("event_date"))).alias("first_trial_day"),
+            F.max(F.when(is_payment(), F.col("event_date"))).alias("last_payment_day"),
+            F.count_if(is_payment()).alias("recurrent_count"),
+        )
+    )
+
 
-    trial_plan is the subscription_name of the user's earliest clean trial
-    row, paid_plan that of its latest clean payment row (NULL without one);
-    ties on the day go to the smallest name, a missing name last.  One
-    grouping with partial aggregation, so a user id holding millions of rows
-    is combined on the map side before the shuffle.
+def paths_from_rollup(rollup: DataFrame, *extra: Column) -> DataFrame:
+    """Per trial-cohort user: trial_plan, paid_plan, recurrent_count and any extra per-user aggregates.
+
+    trial_plan is the plan of the earliest clean trial row, paid_plan that of
+    the latest clean payment row; ties on the day go to the smallest name, a
+    missing name last.  paid_plan is NULL when the user never paid or its
+    latest payment row names no plan.
     """
     name = F.col("subscription_name")
-    trial_key = F.when(is_trial(), _first_by_date(F.col("event_date"), name))
+    trial_key = F.when(F.col("first_trial_day").isNotNull(), _first_by_date(F.col("first_trial_day"), name))
     # Latest payment first: order by the negated day number.
-    pay_key = F.when(is_payment(), _first_by_date(-F.unix_date("event_date"), name))
+    pay_key = F.when(F.col("last_payment_day").isNotNull(), _first_by_date(-F.unix_date("last_payment_day"), name))
     return (
-        clean.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        rollup.groupBy("user_id")
         .agg(
             F.min(trial_key).alias("_t"),
             F.min(pay_key).alias("_p"),
-            F.count_if(is_payment()).alias("recurrent_count"),
+            F.sum("recurrent_count").alias("recurrent_count"),
+            *extra,
         )
         .where(F.col("_t").isNotNull())
-        .select("user_id", F.col("_t.name").alias("trial_plan"), F.col("_p.name").alias("paid_plan"), "recurrent_count")
+        .withColumns({"trial_plan": F.col("_t.name"), "paid_plan": F.col("_p.name")})
+        .drop("_t", "_p")
     )
+
+
+def plan_paths(clean: DataFrame) -> DataFrame:
+    """Per non-NULL trial-cohort user: trial_plan, paid_plan and recurrent_count (see paths_from_rollup)."""
+    return paths_from_rollup(plan_rollup(clean)).select("user_id", "trial_plan", "paid_plan", "recurrent_count")
