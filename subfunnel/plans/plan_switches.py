@@ -58,7 +58,8 @@ def plan_switch_ltv(spark: SparkSession, root: str) -> DataFrame:
 
     A clean payment row is worth price_usd x (1 - store_commission) of its
     subscription_name in the price list; rows whose plan is not listed are
-    counted as unpriced_payments and add nothing.  Paths are as in
+    counted as unpriced_payments and add nothing.  Sums are exact decimals,
+    turned into doubles once per path.  Paths are as in
     plan_switch_paths.  Per path: users, net_revenue and ltv (net_revenue
     per user, to date).  Payments are first
     reduced to (user, plan) counts, so a user id holding a large share of all
@@ -68,7 +69,7 @@ def plan_switch_ltv(spark: SparkSession, root: str) -> DataFrame:
     """
     prices = read_table(spark, root, PRICE_PLANS).select(
         "subscription_name",
-        (F.col("price_usd") * (F.lit(1) - F.col("store_commission"))).cast("double").alias("_net"),
+        (F.col("price_usd") * (F.lit(1) - F.col("store_commission"))).alias("_net"),
     )
     rollup = users.plan_rollup(cleaning.clean_events(payment_events(spark, root))).join(
         prices, "subscription_name", "left"
@@ -76,12 +77,12 @@ def plan_switch_ltv(spark: SparkSession, root: str) -> DataFrame:
     k = F.col("recurrent_count")
     paths = users.paths_from_rollup(
         rollup,
-        F.sum(F.coalesce(k * F.col("_net"), F.lit(0.0))).alias("_rev"),
+        F.sum(F.coalesce(k * F.col("_net"), F.lit(0))).alias("_rev"),
         F.sum(F.when(F.col("_net").isNull(), k).otherwise(F.lit(0))).alias("_unpriced"),
     )
     grouped = paths.groupBy("trial_plan", "paid_plan").agg(
         F.count("*").alias("users"),
-        F.sum("_rev").alias("net_revenue"),
+        F.sum("_rev").cast("double").alias("net_revenue"),
         F.sum("_unpriced").cast("long").alias("unpriced_payments"),
     )
     switched = F.col("paid_plan").isNotNull() & ~F.col("trial_plan").eqNullSafe(F.col("paid_plan"))
@@ -99,12 +100,12 @@ p AS (SELECT user_id, subscription_name AS paid_plan,
         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_date DESC, subscription_name NULLS LAST) AS r
       FROM clean WHERE payment_type = 'recurrent' AND user_id IS NOT NULL),
 v AS (SELECT c.user_id,
-        SUM(COALESCE(CAST(pp.price_usd * (1 - pp.store_commission) AS DOUBLE), 0.0)) AS rev,
+        SUM(COALESCE(pp.price_usd * (1 - pp.store_commission), 0)) AS rev,
         COUNT(*) FILTER (WHERE pp.subscription_name IS NULL) AS unpriced
       FROM clean c LEFT JOIN price_plans pp ON pp.subscription_name = c.subscription_name
       WHERE c.payment_type = 'recurrent' AND c.user_id IS NOT NULL GROUP BY c.user_id),
-u AS (SELECT t.trial_plan, p.paid_plan, COALESCE(v.rev, 0.0) AS rev, COALESCE(v.unpriced, 0) AS unpriced
+u AS (SELECT t.trial_plan, p.paid_plan, COALESCE(v.rev, 0) AS rev, COALESCE(v.unpriced, 0) AS unpriced
       FROM t LEFT JOIN p ON p.user_id = t.user_id AND p.r = 1 LEFT JOIN v ON v.user_id = t.user_id WHERE t.r = 1)
 SELECT trial_plan, paid_plan, paid_plan IS NOT NULL AND trial_plan IS DISTINCT FROM paid_plan AS switched,
-  COUNT(*) AS users, SUM(rev) AS net_revenue, SUM(rev) / COUNT(*) AS ltv, CAST(SUM(unpriced) AS BIGINT) AS unpriced_payments
+  COUNT(*) AS users, CAST(SUM(rev) AS DOUBLE) AS net_revenue, CAST(SUM(rev) AS DOUBLE) / COUNT(*) AS ltv, CAST(SUM(unpriced) AS BIGINT) AS unpriced_payments
 FROM u GROUP BY trial_plan, paid_plan"""
