@@ -31,10 +31,23 @@ def merge_first_seen(spark: SparkSession, batch: DataFrame, committed_paths: lis
     if committed_paths:
         # An explicit schema spares reading every merged file's footer on each merge.
         seen = spark.read.schema("transaction_id string").parquet(*committed_paths)
-        first = first.join(seen, "transaction_id", "left_anti")
+        first = first.join(already_held(seen, batch), "transaction_id", "left_anti")
     first.write.parquet(out)
 
 
+def already_held(target_ids: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's transaction ids that the target already holds.
+
+    A semi join of the large target against the batch lets Spark inject a
+    runtime Bloom filter, built from the batch's filtered scan, into the
+    target's scan, so a merge shuffles about a batch's worth of ids rather
+    than the whole target's; the anti join then runs against this small set.
+    ``batch`` should be the filtered rows themselves, not an aggregate of
+    them, for the filter to be injected.
+    """
+    return target_ids.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+
+
 def event_feed_incremental_merge(spark: SparkSession, root: str, max_batches: int | None = None) -> DataFrame:
     """Merge the event feed into a table keyed by transaction_id, one received day at a time.
 
