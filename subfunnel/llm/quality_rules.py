@@ -40,7 +40,7 @@ _SHOUT = np.isin(_CODES, [ord("!"), ord("?")])
 _FIRST_BYTE = (_CODES & 0xC0) != 0x80
 
 
-def _per_row(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
+def per_row(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
     """How many flags are set in every row."""
     total = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=total[1:])
@@ -79,7 +79,7 @@ def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     edge = np.zeros(n + 1, np.int64)
     np.add.at(edge, start[again], 1)
     np.add.at(edge, start[again] + REPEAT_WINDOW, -1)
-    return _per_row(np.cumsum(edge[:-1]) > 0, first)
+    return per_row(np.cumsum(edge[:-1]) > 0, first)
 
 
 def count_texts(column: pa.Array) -> dict[str, np.ndarray]:
@@ -92,8 +92,8 @@ def count_texts(column: pa.Array) -> dict[str, np.ndarray]:
     lines, repeated = _repeated_lines(data, at, total)
     return {
         "n_words": np.diff(words.first),
-        "word_chars": _per_row(in_word & _FIRST_BYTE[data], at),
-        "n_symbols": _per_row(_SYMBOL[data], at),
+        "word_chars": per_row(in_word & _FIRST_BYTE[data], at),
+        "n_symbols": per_row(_SYMBOL[data], at),
         "n_dup_lines": repeated,
         "n_repeat_words": _repeated_words(range_hashes(data, words.starts, words.ends), words.first),
         "n_lines": lines,
@@ -121,13 +121,13 @@ def odd_word_length(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarra
 def shouted(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarray:
     """An exclamation or question mark in more than three of ten words."""
     data, at = text_bytes(texts)
-    return 10 * _per_row(_SHOUT[data], at) > 3 * counts["n_words"]
+    return 10 * per_row(_SHOUT[data], at) > 3 * counts["n_words"]
 
 
 def mostly_capitals(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarray:
     """More than half of the letters are capitals A to Z."""
     data, at = text_bytes(texts)
-    return 2 * _per_row(_UPPER[data], at) > _per_row(_LETTER[data] & _FIRST_BYTE[data], at)
+    return 2 * per_row(_UPPER[data], at) > per_row(_LETTER[data] & _FIRST_BYTE[data], at)
 
 
 def few_words_with_letters(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -136,7 +136,7 @@ def few_words_with_letters(texts: pa.Array, counts: dict[str, np.ndarray]) -> np
     words = find_words(data, at, NOT_SPACE)
     total = np.zeros(len(data) + 1, np.int64)
     np.cumsum(_LETTER[data], out=total[1:])
-    return 10 * _per_row(total[words.ends] > total[words.starts], words.first) < 7 * counts["n_words"]
+    return 10 * per_row(total[words.ends] > total[words.starts], words.first) < 7 * counts["n_words"]
 
 
 def stuttering(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -147,7 +147,7 @@ def stuttering(texts: pa.Array, counts: dict[str, np.ndarray]) -> np.ndarray:
     same = np.zeros(len(hashes), bool)
     same[1:] = hashes[1:] == hashes[:-1]
     same[words.first[:-1][np.diff(words.first) > 0]] = False
-    return 10 * _per_row(same, words.first) > 3 * counts["n_words"]
+    return 10 * per_row(same, words.first) > 3 * counts["n_words"]
 
 
 Rule = Callable[[pa.Array, dict[str, np.ndarray]], np.ndarray]
