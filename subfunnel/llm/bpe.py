@@ -75,41 +75,89 @@ class _State(dict):
         return self[symbol]
 
 
-class BytePairEncoder(dict):
-    """Token ids of chunks of text without white space, worked out when first asked for."""
+class ChunkTable(dict):
+    """What a tokenizer makes of chunks of text without white space, worked out when first asked for.
+
+    Holds the vocabulary of a tokenizer file and its rules for words; subclasses
+    say in ``read_word`` what a word becomes and in ``joined`` how several words add up.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model, library = spec["model"], Tokenizer.from_file(path)
-        self.suffix = model["end_of_word_suffix"]
+            self.spec = json.load(f)
+        library = Tokenizer.from_file(path)
+        self.suffix = self.spec["model"]["end_of_word_suffix"]
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special, self.special_split = special, re.compile("(" + "|".join(map(re.escape, special)) + ")").split if special else None
-        self.tokens = [""] * (1 + max([*model["vocab"].values(), *special.values()]))
-        for token, k in [*model["vocab"].items(), *special.items()]:
-            self.tokens[k] = token
+        self.split = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
+        self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.symbols = _byte_symbols()
-        ids = {self._with_end(t): k for t, k in model["vocab"].items() if t not in special}
-        self._learn_merges(ids, [m if isinstance(m, list) else m.split(" ") for m in model["merges"]])
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.ids = {self.with_end(t): k for t, k in self.spec["model"]["vocab"].items() if t not in self.special}
+        self.older: dict = {}
 
-    def _with_end(self, token: str) -> str:
+    def with_end(self, token: str) -> str:
         """The token with its end-of-word suffix folded into the last symbol."""
         if len(token) > len(self.suffix) and token.endswith(self.suffix):
             token = token[: -len(self.suffix)]
             return token[:-1] + chr(ord(token[-1]) + _END)
         return token
 
+    def word(self, piece: str) -> str:
+        """The symbols of a word, the last one marked as the end."""
+        word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.symbols.__getitem__, piece.encode()))
+        return word[:-1] + chr(ord(word[-1]) + _END)
+
+    def __missing__(self, chunk: str):
+        found = self.older.get(chunk)
+        if found is None:
+            found = self.read_word(self.word(chunk.lower())) if chunk.isascii() and chunk.isalpha() else self._read_chunk(chunk)
+        self[chunk] = found
+        return found
+
+    def _read_chunk(self, chunk: str):
+        """The result for a chunk that may hold several words."""
+        if chunk.isascii():
+            pieces = self.split(chunk.lower())
+        elif max(chunk) < "ɐ":
+            pieces = self.split(unicodedata.normalize("NFC", chunk).lower())
+        else:  # the library knows the Unicode version that the file's rules rest on
+            text = self.normalizer.normalize_str(chunk)
+            pieces = [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+        if len(pieces) == 1:
+            return self.read_word(self.word(pieces[0]))
+        return self.joined(self[p] if p.isalpha() else self.read_word(self.word(p)) for p in pieces)
+
+    def around_special(self, text: str) -> list[str]:
+        """The text cut at special tokens, which stand at odd places."""
+        return self.special_split(text) if any(s in text for s in self.special) else [text]
+
+    def chunks(self, text: str) -> list[str]:
+        """The text cut at white space. The table is halved first if it has grown too large."""
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        return regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
+
+
+class BytePairEncoder(ChunkTable):
+    """Token ids of texts."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        vocabulary = self.spec["model"]["vocab"] | self.special
+        self.tokens = [""] * (1 + max(vocabulary.values()))
+        for token, k in vocabulary.items():
+            self.tokens[k] = token
+        self._learn_merges(self.ids, [m if isinstance(m, list) else m.split(" ") for m in self.spec["model"]["merges"]])
+
     def _learn_merges(self, ids: dict[str, int], merges: list[list[str]]) -> None:
         """Ranks and parts of the merged tokens, and the automaton of the tokens that encode to themselves."""
         self.rank, self.parts, self.merge_rank = {}, {}, {}
         sound = {k for t, k in ids.items() if len(t) == 1}
         for rank, (left, right) in enumerate(merges):
-            a, b = ids[self._with_end(left)], ids[self._with_end(right)]
-            whole = ids[self._with_end(left + right)]
+            a, b = ids[self.with_end(left)], ids[self.with_end(right)]
+            whole = ids[self.with_end(left + right)]
             self.merge_rank[a, b] = rank
             if whole in self.parts or whole in sound:
                 continue
@@ -150,10 +198,8 @@ class BytePairEncoder(dict):
                     first = rank
         return first
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def read_word(self, word: str) -> tuple[int, ...]:
         """Ids of one word: the last token of every prefix, then back from the end."""
-        word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.symbols.__getitem__, piece.encode()))
-        word = word[:-1] + chr(ord(word[-1]) + _END)
         last, state = [_NOTHING], self.start
         for symbol in word:
             state = state[symbol]
@@ -172,36 +218,16 @@ class BytePairEncoder(dict):
             at -= sizes[token]
         return tuple(reversed(ids))
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        ids = self.older.get(chunk)
-        if ids is None:
-            ids = self._encode_piece(chunk.lower()) if chunk.isascii() and chunk.isalpha() else self._encode_chunk(chunk)
-        self[chunk] = ids
-        return ids
-
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of text without white space that may hold several words."""
-        if chunk.isascii():
-            pieces = self.split(chunk.lower())
-        elif max(chunk) < "ɐ":
-            pieces = self.split(unicodedata.normalize("NFC", chunk).lower())
-        else:  # the library knows the Unicode version that the file's rules rest on
-            text = self.normalizer.normalize_str(chunk)
-            pieces = [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
-        if len(pieces) == 1:
-            return self._encode_piece(pieces[0])
-        return tuple(chain.from_iterable(self[p] if p.isalpha() else self._encode_piece(p) for p in pieces))
+    @staticmethod
+    def joined(found) -> tuple[int, ...]:
+        """The ids of several words."""
+        return tuple(chain.from_iterable(found))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text."""
-        if self.special and any(s in text for s in self.special):
-            parts = self.special_split(text)
-            return list(chain.from_iterable([self.special[p]] if k % 2 else self.encode(p) for k, p in enumerate(parts)))
-        chunks = regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
-        ids = list(chain.from_iterable(map(self.__getitem__, chunks)))
-        if len(self) > CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
+        ids: list[int] = []
+        for k, part in enumerate(self.around_special(text)):
+            ids += [self.special[part]] if k % 2 else chain.from_iterable(map(self.__getitem__, self.chunks(part)))
         return ids
 
     def decode(self, ids: list[int]) -> str:
