@@ -7,7 +7,7 @@ written tables and streaming checkpoints survive the loss of any executor.
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Layout version of job folders; a change of checkpoint or table layout bumps it
 # so that a new release never resumes from state it cannot read.
@@ -26,3 +26,11 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source, so reruns and restarts find their state."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/subfunnel/{STATE_LAYOUT}/{job}/{tag}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the session's shared folder from then on, whatever executors are lost."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
