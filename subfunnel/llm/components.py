@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subfunnel.workspace import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id in ``links`` (columns ``a`` and ``b``).
@@ -12,13 +14,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     is checkpointed in the session's shared folder. Hot ids are aggregated
     before the shuffle.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    found = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")).checkpoint()
+    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
+    found = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component"))
     while True:
         near = both.join(found, both.b == found.id).groupBy("a").agg(F.min("component").alias("near"))
         step = found.join(near, found.id == near.a).select("id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         up = step.select(F.col("id").alias("of"), F.col("component").alias("up"))
-        found = step.join(up, step.component == up.of).select("id", "old", F.col("up").alias("component")).checkpoint()
+        found = checkpointed(step.join(up, step.component == up.of).select("id", "old", F.col("up").alias("component")))
         if found.where("component != old").isEmpty():
             return found.select("id", "component")
         found = found.select("id", "component")

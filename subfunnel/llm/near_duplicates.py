@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from subfunnel.llm.components import connected_components
 from subfunnel.llm.texts import LOWER, NOT_SPACE, find_words, map_texts, mix, range_hashes, sliding_hashes, text_bytes
 from subfunnel.sources.tables import read_table
+from subfunnel.workspace import checkpointed
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
@@ -96,13 +97,12 @@ def _candidates(classes: DataFrame) -> DataFrame:
     postings = classes.select("id", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("id", "n_shingles", F.expr("shiftleft(cast(coordinate as long), 32) + value").alias("posting"))
     listed = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
-    shared = (
+    shared = checkpointed(
         postings.join(listed, "posting")
         .groupBy("id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("lists"))
         .where(F.size("lists") >= MIN_MATCHES)
         .withColumn("fame", F.expr("aggregate(lists, 0L, (s, x) -> s + x.length)"))
-        .checkpoint()
     )
     prefix = shared.select("id", "n_shingles", F.explode(F.expr(f"slice(lists, 1, size(lists) - {MIN_MATCHES - 1})")).alias("list")).select("id", "n_shingles", "list.*")
 
@@ -143,9 +143,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = map_texts(docs, ["doc_id", "text"], _sketch, "doc_id long, n_shingles long, digest binary, signature array<int>").checkpoint()
-    classes = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")).checkpoint()
-    pairs = _candidates(classes).checkpoint()
+    sketches = checkpointed(map_texts(docs, ["doc_id", "text"], _sketch, "doc_id long, n_shingles long, digest binary, signature array<int>"))
+    same = sketches.where("digest is not null and doc_id is not null").groupBy("digest")
+    classes = checkpointed(same.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    pairs = checkpointed(_candidates(classes))
     groups = connected_components(_confirmed(pairs, docs))
     named = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     known = F.col("doc_id").isNotNull()

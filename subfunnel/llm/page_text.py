@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from subfunnel.llm.texts import runs
 from subfunnel.sources.tables import read_table
+from subfunnel.workspace import checkpointed
 
 # Elements without text of their own in the page.
 HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "textarea", "svg", "object"}
@@ -171,7 +172,7 @@ def _shared_places(parsed: DataFrame) -> DataFrame:
     key = ["page_id", "url", "digest"]
     order = ["host", "path", *key]
     hashed = parsed.select(F.lower(F.regexp_extract(address, "^[^/?#]*", 0)).alias("host"), F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1).alias("path"), *key, F.expr("transform(lines, x -> xxhash64(x.text))").alias("hashes"))
-    sorted_pages = hashed.dropDuplicates(key).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    sorted_pages = checkpointed(hashed.dropDuplicates(key).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id()))
     page, rank = F.struct("host", "hashes"), F.struct(*order)
     edges = {r["range"]: (r["first"].asDict(), r["last"].asDict()) for r in sorted_pages.groupBy("range").agg(F.min_by(page, rank).alias("first"), F.max_by(page, rank).alias("last")).collect()}
     filled = sorted(edges)
