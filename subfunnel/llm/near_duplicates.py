@@ -17,8 +17,8 @@ by at least 85 % of their union, and linked texts form groups.
    pairs grows with the list and not with its square.
 4. Pairs with ``MIN_MATCHES`` equal coordinates are confirmed on the full sets.
 
-A pair at exactly 85 % has 43 of 64 equal coordinates with a probability of
-over 0.9999. A missing text or one without words has an empty set and is linked with
+A pair at exactly 85 % has 40 of 64 equal coordinates but for one time in over
+100,000. A missing text or one without words has an empty set and is linked with
 nothing; so is a row without an id. Rows that share an id count as one document.
 Only ``doc_id`` and ``text`` are read.
 """
@@ -36,7 +36,7 @@ from subfunnel.workspace import checkpointed
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 COORDINATES = 64
-MIN_MATCHES = 43
+MIN_MATCHES = 40
 SHORT_LIST = 24
 
 _RNG = np.random.default_rng(64)
