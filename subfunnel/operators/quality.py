@@ -106,6 +106,7 @@ def payment_data_audit(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     those groups to one row per output category (distinct users per theme,
     keys held more than once, row sums), and a generator turns each level-2
     row into its output rows.  The plan is linear: one scan, two shuffles.
+    One more row of weight 0 gives an empty table its totals.
     """
     keys = ["system_theme", "user_id", "event_date", "refund", "subscription_name", "payment_type"]
     sets = {
@@ -122,9 +123,13 @@ def payment_data_audit(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
         *keys,
         *[F.col(c).isNull().alias(f"_null_{i}") for i, c in enumerate(columns)],
         dated_before_install().alias("_early"),
+        F.lit(1).alias("_weight"),
     )
+    counted = [F.lit(False)] * (len(columns) + 1)
+    none = events.sparkSession.range(1).select(*[F.lit(None).cast(events.schema[k].dataType).alias(k) for k in keys], *counted, F.lit(0))
+    base = base.union(none)
     level1 = base.groupingSets(list(sets.values()), *keys).agg(
-        F.count("*").alias("_rows"),
+        F.sum("_weight").alias("_rows"),
         *[F.count_if(F.col(f"_null_{i}")).alias(f"_nulls_{i}") for i in range(len(columns))],
         F.count_if(F.col("_early")).alias("_early_rows"),
         F.grouping_id().alias("_gid"),
@@ -154,4 +159,4 @@ def payment_data_audit(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
         .otherwise(F.array(*total_items))
     )
     # A theme whose rows all have a NULL id is reported with 0 users, as in users_by_theme.
-    return level2.select(F.inline(rows))
+    return level2.where((F.col("_rows") > 0) | g.isin(gid["total"], gid["dup"])).select(F.inline(rows))

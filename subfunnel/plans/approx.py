@@ -17,8 +17,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: str) -> F.Column:
-    """Approximate distinct non-NULL values of ``col`` from an HLL sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+    """Approximate distinct non-NULL values of ``col`` from an HLL sketch.
+
+    Sketches skip the empty string, so every value gets a letter in front.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), F.col(col)), HLL_LG_K))
 
 
 def approx_users_by_theme(spark: SparkSession, root: str) -> DataFrame:

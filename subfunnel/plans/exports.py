@@ -1,6 +1,5 @@
 """Jobs over the raw CSV export lines: ingest, validation report, flow export."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +26,13 @@ def _lines(spark, root):
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse export lines once; write typed events and the quarantine as new versions.
+    """Write typed events and the quarantine of export lines as new versions; returns their paths.
 
-    Returns the two version paths.  The parsed lines are persisted (memory and
-    disk) for the two writes and released afterwards.
+    Each write parses the lines it keeps, so no copy of the parsed feed is held.
     """
-    parsed = exports.parse_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = versions.write_version(exports.good_events(parsed), f"{out_dir}/events")
-        bad = versions.write_version(exports.quarantine(parsed), f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    return events, bad
+    parsed = exports.parse_export_lines(lines)
+    events = versions.write_version(exports.good_events(parsed), f"{out_dir}/events")
+    return events, versions.write_version(exports.quarantine(parsed), f"{out_dir}/quarantine")
 
 
 def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +44,7 @@ def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def export_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per export file: lines, blank, field_count, bad_date, bad_refund and good counts."""
-    lines = _lines(spark, root)
-    return exports.line_quality(lines, exports.parse_export_lines(lines))
+    return exports.line_quality(_lines(spark, root))
 
 
 def sankey_export_job(spark: SparkSession, root: str) -> DataFrame:

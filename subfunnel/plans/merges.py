@@ -1,13 +1,15 @@
-"""Incremental tables maintained batch by batch: the event feed and ad spend.
-
-Each batch writes its output to a new folder, then records itself in a
-progress folder.  The table is the union (events) or the newest version (ad
-spend) of what the progress record lists, so a run stopped at any point and
-started again reaches the same table: committed batches are skipped, an
-uncommitted batch's folder is ignored and written afresh.
+"""Incremental tables maintained from feeds: payment events and ad spend.
+
+Each run looks for periods of the feed whose row count differs from the one
+recorded when they were merged, merges all of those in one job into a new
+folder, and then records them. The table is what the progress record lists, so
+a run stopped at any point and started again reaches the same table: recorded
+periods are skipped, and output that was not recorded is ignored and written afresh.
+Rows that reach an already merged period later change its count and are merged too.
 """
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,97 +22,93 @@ from subfunnel.sources import progress
 from subfunnel.sources.tables import AD_SPEND, PAYMENT_EVENTS, read_table, table_path
 from subfunnel.workspace import job_dir
 
+# Files that a day's transactions are written to, so that a large day is spread.
+FILES_PER_DAY = 4
 
-def merge_first_seen(spark: SparkSession, batch: DataFrame, committed_paths: list[str], out: str) -> None:
-    """Insert the batch's transactions that the target does not hold yet.
 
-    Within the batch the earliest-received copy of a transaction wins; a
-    transaction already in the target is left unchanged.
-    """
-    first = earliest_per_key(batch, ["transaction_id"], "received_at")
-    if committed_paths:
-        # An explicit schema spares reading every merged file's footer on each merge.
-        seen = spark.read.schema("transaction_id string").parquet(*committed_paths)
-        first = first.join(already_held(seen, batch), "transaction_id", "left_anti")
-    first.write.parquet(out)
+def first_seen(backlog: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The backlog's earliest copy of each transaction, unless ``held`` has one received no later."""
+    first = earliest_per_key(backlog, ["transaction_id"], "received_at")
+    if held is None:
+        return first
+    known = already_held(held, backlog).groupBy("transaction_id").agg(F.min("received_at").alias("_held_at"))
+    return first.join(known, "transaction_id", "left").where("_held_at is null or received_at < _held_at").drop("_held_at")
 
 
-def already_held(target_ids: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's transaction ids that the target already holds.
+def already_held(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the target whose transactions are in the batch.
 
     A semi join of the large target against the batch lets Spark inject a
     runtime Bloom filter, built from the batch's filtered scan, into the
     target's scan, so a merge shuffles about a batch's worth of ids rather
-    than the whole target's; the anti join then runs against this small set.
+    than the whole target's; the join with the batch then runs against this small set.
     ``batch`` should be the filtered rows themselves, not an aggregate of
     them, for the filter to be injected.
     """
-    return target_ids.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+    return target.join(batch.select("transaction_id"), "transaction_id", "left_semi")
 
 
-def event_feed_incremental_merge(spark: SparkSession, root: str, max_batches: int | None = None) -> DataFrame:
-    """Merge the event feed into a table keyed by transaction_id, one received day at a time.
+def event_feed_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the event feed into a table keyed by transaction_id, updated once per received day.
 
-    ``max_batches`` stops after that many new batches (a partial run); the
-    next call resumes after the last committed day.
+    All days not merged yet, or with rows that came since, are deduplicated in one
+    job and written by day; then the days are recorded one by one, oldest first. The
+    earliest-received copy of a transaction wins, whenever it came.
     """
-    source = table_path(root, PAYMENT_EVENTS)
-    base = job_dir(spark, "event_feed_incremental_merge", source)
+    base = job_dir(spark, "event_feed_incremental_merge", table_path(root, PAYMENT_EVENTS))
     events = read_table(spark, root, PAYMENT_EVENTS)
     columns = events.columns
-    days = [r[0] for r in events.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    counts = {r["day"]: r["count"] for r in events.groupBy(utc_date("received_at").alias("day")).count().collect()}
+    # One record for each time that a day was merged, named by the day and its row count then.
     done = progress.committed(spark, f"{base}/progress")
-    last = max(done) if done else None
-    paths = [done[k] for k in sorted(done)]
-    applied = 0
-    for day in days:
-        key = day.isoformat()
-        if last is not None and key <= last:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = events.where(received_between("received_at", day, day + dt.timedelta(days=1)))
-        out = f"{base}/target/received_day={key}/run={uuid.uuid4().hex[:12]}"
-        merge_first_seen(spark, batch.select(*columns), paths, out)
-        progress.commit(spark, f"{base}/progress", key, out)
-        paths.append(out)
-        applied += 1
+    pending = sorted(day for day, n in counts.items() if f"{day}.{n}" not in done)
+    paths = [p for p in done.values() if p]
+    target = spark.read.schema(events.schema).parquet(*paths) if paths else None
+    if pending:
+        backlog = events.where(received_between("received_at", pending[0], pending[-1] + dt.timedelta(days=1)))
+        backlog = backlog.where(utc_date("received_at").isin(pending))
+        out = f"{base}/target/run={uuid.uuid4().hex[:12]}"
+        day = F.date_format(utc_date("received_at"), "yyyy-MM-dd")
+        held = None if target is None else target.select("transaction_id", "received_at")
+        first_seen(backlog, held).withColumn("received_day", day).repartition("received_day", F.pmod(F.xxhash64("transaction_id"), F.lit(FILES_PER_DAY))).write.partitionBy("received_day").parquet(out)
+        filled = progress.folders(spark, out)
+        for d in pending:
+            folder = f"received_day={d}"
+            progress.commit(spark, f"{base}/progress", f"{d}.{counts[d]}", f"{out}/{folder}" if folder in filled else "")
+        done = progress.committed(spark, f"{base}/progress")
+        paths = [p for p in done.values() if p]
     if not paths:
         return spark.createDataFrame([], events.schema)
-    return spark.read.schema(events.schema).parquet(*paths).select(*columns)
+    merged = spark.read.schema(events.schema).parquet(*paths).select(*columns)
+    # A copy that came late for an earlier day stands beside the one it replaces.
+    late = len(done) > len({record.partition(".")[0] for record in done})
+    return earliest_per_key(merged, ["transaction_id"], "received_at") if late else merged
 
 
 def ad_spend_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Latest report per campaign day, maintained by upserting the feed month by month.
+    """Latest report per campaign day, maintained by upserting what is new in the feed.
 
-    Each batch (reports received in one UTC month) is merged into the current
-    table with latest-report-wins on (campaign_id, spend_date), so an older
-    report never overwrites a newer one and the order of batches does not
-    matter.
+    Months whose row count has changed are merged into the current table in one
+    job, latest report first on (campaign_id, spend_date), so an older report
+    never overwrites a newer one and the order of arrival does not matter.
     """
-    source = table_path(root, AD_SPEND)
-    base = job_dir(spark, "ad_spend_latest_upsert", source)
+    base = job_dir(spark, "ad_spend_latest_upsert", table_path(root, AD_SPEND))
     feed = read_table(spark, root, AD_SPEND)
     columns = feed.columns
     month = F.date_format(utc_date("reported_at"), "yyyy-MM")
-    months = [r[0] for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
+    counts = {r["month"]: r["count"] for r in feed.groupBy(month.alias("month")).count().collect()}
+    # One record per run: the table's folder and the rows of every month merged so far.
     done = progress.committed(spark, f"{base}/progress")
-    last = max(done) if done else None
-    current = done[last] if last else None
-    for m in months:
-        if last is not None and m <= last:
-            continue
-        first = dt.date.fromisoformat(f"{m}-01")
-        following = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
-        batch = feed.where(received_between("reported_at", first, following))
-        merged = batch if current is None else spark.read.parquet(current).select(*columns).unionByName(batch)
-        out = f"{base}/target/run={m}-{uuid.uuid4().hex[:12]}"
-        latest_reports(merged).write.parquet(out)
-        progress.commit(spark, f"{base}/progress", m, out)
-        current = out
-    if current is None:
-        return spark.createDataFrame([], feed.schema)
-    return spark.read.schema(feed.schema).parquet(current).select(*columns)
+    state = json.loads(done[max(done)]) if done else {"path": None, "months": {}}
+    current = spark.read.schema(feed.schema).parquet(state["path"]) if state["path"] else None
+    pending = sorted(m for m, n in counts.items() if state["months"].get(m) != n)
+    if pending:
+        new = feed.where(month.isin(pending))
+        out = f"{base}/target/run={uuid.uuid4().hex[:12]}"
+        latest_reports(new if current is None else current.select(*columns).unionByName(new)).write.parquet(out)
+        progress.commit(spark, f"{base}/progress", f"{len(done):09d}", json.dumps({"path": out, "months": state["months"] | counts}))
+        current = spark.read.schema(feed.schema).parquet(out)
+    return spark.createDataFrame([], feed.schema) if current is None else current.select(*columns)
 
 
 AD_SPEND_LATEST_UPSERT_SQL = """SELECT * FROM ad_spend

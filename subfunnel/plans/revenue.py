@@ -120,15 +120,11 @@ SELECT user_id, event_date, prev_event_date, CAST(event_date - prev_event_date A
 FROM p WHERE prev_event_date IS NOT NULL AND (event_date - prev_event_date < 6 OR event_date - prev_event_date > 8)"""
 
 
-# Weeks since install covered by the revenue triangle.
-TRIANGLE_WEEKS = 26
-
-
 def install_cohort_revenue_triangle(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue per install week and week since install, with the cohort's trial users.
 
     week_offset = floor((event_date - install_date) / 7) of each clean payment
-    row, 0..25; cohort_trials = distinct non-NULL users with a clean trial row
+    row; cohort_trials = distinct non-NULL users with a clean trial row
     installed that week; net_revenue = 3.493 x payments; revenue_per_trial =
     net_revenue / cohort_trials (NULL without trial users).  Only weeks with
     payments appear.
@@ -138,7 +134,6 @@ def install_cohort_revenue_triangle(spark: SparkSession, root: str) -> DataFrame
     pay = (
         clean.where(is_payment())
         .select("install_week", offset.alias("week_offset"))
-        .where(F.col("week_offset") < TRIANGLE_WEEKS)
         .groupBy("install_week", "week_offset")
         .agg(F.count("*").alias("payments"))
     )
@@ -158,7 +153,7 @@ def install_cohort_revenue_triangle(spark: SparkSession, root: str) -> DataFrame
 INSTALL_COHORT_REVENUE_TRIANGLE_SQL = f"""WITH {CLEAN_CTE},
 c AS (SELECT *, date_trunc('week', install_date)::DATE AS install_week FROM clean),
 p AS (SELECT install_week, CAST(floor((event_date - install_date) / 7) AS INTEGER) AS week_offset, COUNT(*) AS payments
-      FROM c WHERE payment_type = 'recurrent' AND floor((event_date - install_date) / 7) < 26 GROUP BY 1, 2),
+      FROM c WHERE payment_type = 'recurrent' GROUP BY 1, 2),
 t AS (SELECT install_week, COUNT(DISTINCT user_id) AS cohort_trials FROM c
       WHERE payment_type = 'free_trial' AND user_id IS NOT NULL GROUP BY 1)
 SELECT p.install_week, p.week_offset, COALESCE(t.cohort_trials, 0) AS cohort_trials, p.payments,

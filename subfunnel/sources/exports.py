@@ -2,11 +2,12 @@
 
 Each file's first line is its header; columns bind by name, in any order, and
 unknown columns are ignored.  Parsing is built from Spark string expressions
-(split on commas outside double quotes, unquote, match, cast), so it runs in
-whole-stage code on the executors.  Every data line gets a status:
+(match the fields from left to right, unquote, cast), so it runs in
+whole-stage code on the executors.  Every line gets a status:
 
+``header``       the first line of its file
 ``blank``        empty once a trailing carriage return is removed (skipped)
-``field_count``  not as many fields as the header
+``field_count``  not as many fields as the header, or no header
 ``bad_date``     a non-empty date that is not a valid 'YYYY-MM-DD' or
                  'YYYY-MM-DD HH:MM:SS'
 ``bad_refund``   a non-empty refund flag outside the accepted spellings
@@ -24,22 +25,22 @@ from subfunnel.schema import EVENT_COLUMNS
 REFUND_TRUE = ["True", "true", "TRUE", "t", "1", "1.0"]
 REFUND_FALSE = ["False", "false", "FALSE", "f", "0", "0.0"]
 DATE_COLUMNS = ("install_date", "event_date")
-# A comma followed by an even number of double quotes up to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it: in double quotes, where "" is a quote and text may follow
+# the closing one, or plain. Nothing is tried twice, so long fields cost no more than their length.
+FIELD = r'(?s),((?:"(?:[^"]++|"")*+(?:"[^,]*+|$))|[^,]*+)'
+QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
-# Above this many files the header lookup is joined by shuffle, not broadcast.
-HEADER_BROADCAST_LIMIT = 200_000
 
 STATUSES = ["blank", "field_count", "bad_date", "bad_refund", "good"]
 
 
 def split_fields(text: Column) -> Column:
     """CSV fields of one line: commas inside double quotes do not split; "" is a quote."""
-    raw = F.split(text, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, QUOTED, 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -63,22 +64,13 @@ def parse_refund(text: Column) -> Column:
     return F.when(text.isin(REFUND_TRUE), F.lit(True)).when(text.isin(REFUND_FALSE), F.lit(False))
 
 
-def parse_export_lines(lines: DataFrame, header_count: int | None = None) -> DataFrame:
-    """Every data line with its status, reason and typed event columns.
-
-    ``lines`` has file_name, line_no, line.  ``header_count`` (the number of
-    files) decides whether the header lookup is broadcast; when omitted it is
-    counted, which scans only the header lines.
-    """
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line (file_name, line_no, line) with its status and typed event columns."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     parsed = lines.select("file_name", "line_no", text.alias("_text"))
     parsed = parsed.withColumn("_fields", split_fields(F.col("_text")))
-    headers = parsed.where(F.col("line_no") == 1).select("file_name", F.col("_fields").alias("_header"))
-    if header_count is None:
-        header_count = headers.count()
-    if header_count <= HEADER_BROADCAST_LIMIT:
-        headers = F.broadcast(headers)
-    data = parsed.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
+    headers = parsed.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("_fields").alias("_header"))
+    data = parsed.join(headers, "file_name", "left")
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
@@ -96,8 +88,9 @@ def parse_export_lines(lines: DataFrame, header_count: int | None = None) -> Dat
         b = F.col(f"_raw_{c}").isNotNull() & typed[c].isNull()
         bad_date = b if bad_date is None else bad_date | b
     status = (
-        F.when(F.col("_text") == F.lit(""), F.lit("blank"))
-        .when(F.size("_fields") != F.size("_header"), F.lit("field_count"))
+        F.when(F.col("line_no") == 1, F.lit("header"))
+        .when(F.col("_text") == F.lit(""), F.lit("blank"))
+        .when(F.col("_header").isNull() | (F.size("_fields") != F.size("_header")), F.lit("field_count"))
         .when(bad_date, F.lit("bad_date"))
         .when(F.col("_raw_refund").isNotNull() & typed["refund"].isNull(), F.lit("bad_refund"))
         .otherwise(F.lit("good"))
@@ -108,6 +101,11 @@ def parse_export_lines(lines: DataFrame, header_count: int | None = None) -> Dat
     )
 
 
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Every line but the headers with its status and typed event columns."""
+    return classify_lines(lines).where(F.col("status") != "header")
+
+
 def good_events(parsed: DataFrame) -> DataFrame:
     """Typed events of the lines that parsed."""
     return parsed.where(F.col("status") == "good").select("file_name", "line_no", *EVENT_COLUMNS)
@@ -120,10 +118,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
-def line_quality(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def line_quality(lines: DataFrame) -> DataFrame:
     """Per file: all lines, and blank / field_count / bad_date / bad_refund / good data lines."""
-    totals = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
-    counts = parsed.groupBy("file_name").agg(*[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
-    return totals.join(counts, "file_name", "left").select(
-        "file_name", "lines", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in STATUSES]
+    return classify_lines(lines).groupBy("file_name").agg(
+        F.count("*").alias("lines"), *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
     )

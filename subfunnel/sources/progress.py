@@ -35,6 +35,12 @@ def committed(spark: SparkSession, folder: str) -> dict[str, str]:
     return out
 
 
+def folders(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders right below ``path``."""
+    fs, p = _jvm_path(spark, path)
+    return {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
+
+
 def commit(spark: SparkSession, folder: str, key: str, value: str) -> None:
     """Record batch ``key`` as committed with ``value`` (its output path)."""
     fs, p = _jvm_path(spark, f"{folder.rstrip('/')}/{key}")

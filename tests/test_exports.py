@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from subfunnel.schema import EVENT_COLUMNS
 from subfunnel.sources import exports
@@ -80,7 +81,7 @@ def test_parse_matches_python_csv(spark, data_root, scale):
 def test_line_quality_law(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     lines = spark.read.parquet(os.path.join(root, "payment_exports.parquet"))
-    q = exports.line_quality(lines, exports.parse_export_lines(lines)).collect()
+    q = exports.line_quality(lines).collect()
     for r in q:
         assert r["lines"] == 1 + r["blank"] + r["field_count"] + r["bad_date"] + r["bad_refund"] + r["good"]
     good = Counter(r["file_name"] for r in exports.good_events(exports.parse_export_lines(lines)).collect())
@@ -108,6 +109,31 @@ def test_quoted_fields_and_odd_rows(spark):
     assert parsed[8]["user_id"] is None and parsed[8]["refund"] is None and parsed[8]["country"] is None
 
 
+def test_fields_equal_python_csv_on_hard_lines(spark):
+    # Made-up lines: a stray quote, empty ends, text behind a quote, an open quote, and very long quoted fields.
+    texts = ['U1,5" phone,Spain', ',a,', '"a,b"c,d', 'a,"open, to the end', '""', '"",""', 'a,"x ""y"" z",b', 'x,"' + '""' * 20_000 + '",y', 'x,"' + "z, " * 20_000 + '",y', ",,,"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, line string").select("i", exports.split_fields(F.col("line")).alias("fields")).collect()
+    csv.field_size_limit(1 << 20)
+    assert {r["i"]: r["fields"] for r in rows} == {i: next(csv.reader([t])) for i, t in enumerate(texts)}
+
+
+def test_quarantine_and_summary_are_written(spark, data_root):
+    from subfunnel.plans import exports as export_jobs
+    from subfunnel.sources import versions
+    from subfunnel.workspace import job_dir
+
+    root = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(os.path.join(root, "payment_exports.parquet"))
+    want = brute_force([tuple(r) for r in lines.collect()])
+    source = os.path.join(root, "payment_exports.parquet")
+    for _ in range(2):
+        assert export_jobs.csv_export_ingest(spark, root).count() == sum(v[0] == "good" for v in want.values())
+    bad = versions.read_latest(spark, f"{job_dir(spark, 'csv_export_ingest', source)}/quarantine").collect()
+    assert {(r["file_name"], r["line_no"]): r["reason"] for r in bad} == {k: v[0] for k, v in want.items() if v[0] not in ("good", "blank")}
+    export_jobs.sankey_export_job(spark, root)
+    assert versions.read_latest(spark, f"{job_dir(spark, 'sankey_export_job', source)}/summary_metrics").count() == 13
+
+
 def test_sankey_export_writes_one_ordered_csv(spark, data_root):
     from subfunnel.plans import exports as export_jobs
 

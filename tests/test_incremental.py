@@ -11,6 +11,7 @@ from compare import compare, duck
 from events import event
 from subfunnel.plans import merges
 from subfunnel.schema import EVENT_SCHEMA
+from subfunnel.sources import progress
 from subfunnel.streaming import jobs as streaming
 
 BASE = dt.datetime(2025, 3, 1, 8, 0, 0)
@@ -43,17 +44,63 @@ def _as_tuples(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: r[12])
 
 
-def test_event_merge_stop_resume_rerun(spark, scratch):
+def _append(spark, scratch, table, rows, schema):
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(os.path.join(scratch, f"{table}.parquet"))
+
+
+def test_event_merge_stop_resume_rerun(spark, scratch, monkeypatch):
     rows = _feed_rows()
-    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(os.path.join(scratch, "payment_events.parquet"))
-    partial = merges.event_feed_incremental_merge(spark, scratch, max_batches=2)
-    assert {r["transaction_id"][:6] for r in partial.collect()} == {"txn_00", "txn_01"}
+    _append(spark, scratch, "payment_events", rows, EVENT_SCHEMA)
+    commit, days = progress.commit, []
+
+    def stop_after_two(*args):
+        if len(days) == 2:
+            raise RuntimeError("stopped")
+        days.append(args[2])
+        commit(*args)
+
+    monkeypatch.setattr(progress, "commit", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merges.event_feed_incremental_merge(spark, scratch)
+    monkeypatch.undo()
+    assert [d[:10] for d in days] == ["2025-03-01", "2025-03-02"]
     full = merges.event_feed_incremental_merge(spark, scratch)
     assert _as_tuples(full) == _earliest(rows)
     again = merges.event_feed_incremental_merge(spark, scratch)
     assert _as_tuples(again) == _earliest(rows)
 
 
+def test_event_merge_takes_rows_that_reach_a_merged_day_later(spark, scratch):
+    rows = _feed_rows()
+    _append(spark, scratch, "payment_events", rows, EVENT_SCHEMA)
+    assert merges.event_feed_incremental_merge(spark, scratch).count() == len(_earliest(rows))
+    # A new transaction of a merged day, an earlier and a later copy of known ones, and a new day.
+    late = [
+        event("u9", "recurrent", 7, transaction_id="txn_new", received_at=BASE + dt.timedelta(days=1, hours=9)),
+        event("u3", "recurrent", 35, transaction_id="txn_0503", received_at=BASE + dt.timedelta(days=2)),
+        event("u1", "recurrent", 99, transaction_id="txn_0001", received_at=BASE + dt.timedelta(days=3)),
+        event("u1", "recurrent", 42, transaction_id="txn_0600", received_at=BASE + dt.timedelta(days=6)),
+    ]
+    _append(spark, scratch, "payment_events", late, EVENT_SCHEMA)
+    for _ in range(2):
+        assert _as_tuples(merges.event_feed_incremental_merge(spark, scratch)) == _earliest(rows + late)
+
+
+def test_ad_spend_upsert_takes_new_reports_of_a_merged_month(spark, scratch):
+    schema = "campaign_id long, spend_date date, spend double, reported_at timestamp"
+    day = dt.date(2025, 1, 2)
+
+    def report(spend, reported):
+        return (1, day, spend, dt.datetime(2025, 1, reported, 12))
+
+    _append(spark, scratch, "ad_spend", [report(10.0, 5)], schema)
+    assert [r["spend"] for r in merges.ad_spend_latest_upsert(spark, scratch).collect()] == [10.0]
+    _append(spark, scratch, "ad_spend", [report(99.0, 20)], schema)
+    assert [r["spend"] for r in merges.ad_spend_latest_upsert(spark, scratch).collect()] == [99.0]
+    _append(spark, scratch, "ad_spend", [report(50.0, 10)], schema)
+    assert [r["spend"] for r in merges.ad_spend_latest_upsert(spark, scratch).collect()] == [99.0]
+
+
 def test_ad_spend_upsert_matches_sql(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     compare(merges.ad_spend_latest_upsert(spark, root), duck(root), merges.AD_SPEND_LATEST_UPSERT_SQL)

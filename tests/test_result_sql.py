@@ -24,9 +24,7 @@ def _pairs():
     return sorted(out, key=lambda t: t[0])
 
 
-# Jobs that merge day by day are checked on small built inputs in test_incremental.py.
-SLOW = {"event_feed_incremental_merge"}
-PAIRS = [p for p in _pairs() if p[0] not in SLOW]
+PAIRS = _pairs()
 
 
 def test_pairs_found():
