@@ -2,13 +2,15 @@
 
 The event table is resolved once and handed to every section.  Each section
 follows its own definition (cleaning, population, zero policy), is written as
-its own table, and a section that fails -- for example an expected-LTV report
-over an empty funnel stage -- is recorded with its error while the others
-still appear.
+its own table. A section that its definition rules out -- such as an expected-LTV
+report over an empty funnel stage -- is recorded with its error while the others
+still appear; any other failure fails the job. The sections over users share one
+stored rollup of the event table.
 """
 
 from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from subfunnel.operators import cleaning, funnel, quality, segments, users, valu
 from subfunnel.schema import STAGE_COLUMNS
 from subfunnel.sources import versions
 from subfunnel.sources.tables import PAYMENT_EVENTS, read_table, table_path
-from subfunnel.workspace import job_dir
+from subfunnel.workspace import checkpointed, job_dir
 
 S = STAGE_COLUMNS
 RATE_NAMES = ["conv_trial_to_1", "conv_1_to_2", "conv_2_to_3", "conv_3_to_4", "conv_4_to_5"]
@@ -55,22 +57,18 @@ def trial_to_paid_section(events: DataFrame) -> DataFrame:
     return _long("trial_to_paid", users.trial_to_paid_conversion(events))
 
 
-def _funnel(events: DataFrame, population: str) -> DataFrame:
-    return funnel.funnel_counts(users.user_rollup(cleaning.clean_events(events)), population)
-
-
-def funnel_section(events: DataFrame) -> DataFrame:
-    f = _funnel(events, "mixed")
+def funnel_section(rollup: DataFrame) -> DataFrame:
+    f = funnel.funnel_counts(rollup, "mixed")
     rates = [round_ratio_half_up(S[k], S[k - 1], 4).alias(RATE_NAMES[k - 1]) for k in range(1, 6)]
     return _long("funnel", f.select(*S, *rates))
 
 
-def ltv_steps_section(events: DataFrame) -> DataFrame:
-    return _long("ltv_steps", value.ltv_steps(_funnel(events, "mixed"), S))
+def ltv_steps_section(rollup: DataFrame) -> DataFrame:
+    return _long("ltv_steps", value.ltv_steps(funnel.funnel_counts(rollup, "mixed"), S))
 
 
-def expected_ltv_section(events: DataFrame) -> DataFrame:
-    return _long("expected_ltv", value.expected_ltv(_funnel(events, "all_users"), S))
+def expected_ltv_section(rollup: DataFrame) -> DataFrame:
+    return _long("expected_ltv", value.expected_ltv(funnel.funnel_counts(rollup, "all_users"), S))
 
 
 def region_section(events: DataFrame) -> DataFrame:
@@ -84,6 +82,7 @@ def region_section(events: DataFrame) -> DataFrame:
     return _long("region", wide, segment="region")
 
 
+# Sections over the events, and those over the rollup of their users.
 SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "audit": audit_section,
     "trial_to_paid": trial_to_paid_section,
@@ -94,16 +93,24 @@ SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+OVER_USERS = {"funnel", "ltv_steps", "expected_ltv"}
+# Errors by which a report says that it has no result, as opposed to a failed job.
+REPORT_ERRORS = ("[USER_RAISED_EXCEPTION]", "[DIVIDE_BY_ZERO]")
+
+
 def run_report(spark: SparkSession, events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write every section as its own table; returns (report rows, section status)."""
     written, status = [], []
+    rollup = checkpointed(users.user_rollup(cleaning.clean_events(events)))
     for name, build in SECTIONS.items():
         try:
-            path = versions.write_version(build(events), f"{out_dir}/sections/{name}")
+            path = versions.write_version(build(rollup if name in OVER_USERS else events), f"{out_dir}/sections/{name}")
             written.append(path)
             status.append((name, "ok", None))
-        except Exception as err:  # a failing section is recorded, the others still run
-            status.append((name, "failed", str(err).splitlines()[0][:1000]))
+        except PySparkException as err:
+            if not any(e in str(err) for e in REPORT_ERRORS):
+                raise
+            status.append((name, "failed", str(err)))
     status_df = spark.createDataFrame(status, "section string, state string, error string")
     versions.write_version(status_df, f"{out_dir}/status")
     rows = spark.read.schema(SECTION_SCHEMA).parquet(*written) if written else spark.createDataFrame([], SECTION_SCHEMA)

@@ -1,7 +1,7 @@
 """Event tables stored as CSV files with a header, and the flow-diagram CSV sink.
 
-Spark's CSV reader binds columns by header name and splits the files across
-tasks; every column is read as text (no inference, so '17.10' stays '17.10')
+Spark's CSV reader takes the column order of the first file for all of them, so
+files are read together only if their headers are equal; every column is read as text (no inference, so '17.10' stays '17.10')
 and typed by name afterwards with the same rules as the export-line parser.
 Unlike the export ingest, a malformed date or refund flag here fails the job.
 """
@@ -29,18 +29,34 @@ def parse_event_dates(events: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS
     return events.withColumns(out)
 
 
-def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed events from CSV files with a header; missing columns are NULL, unknown ones dropped."""
-    raw = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header line -> the files that begin with it."""
+    # The path comes as a URI, where a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+    lines = spark.read.text(path).select("value", file_path, F.col("_metadata.file_block_start").alias("start"))
+    # Lines of one block are read in order, and the first one of a file is in its first block.
+    numbered = lines.where("start = 0").withColumn("line", F.monotonically_increasing_id())
+    first = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()}
+
+
+def _read_text_columns(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The event columns, as text, of CSV files that share a header."""
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
+    raw = reader.option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(files)
     present = set(raw.columns)
-    text = {c: (F.col(c) if c in present else F.lit(None).cast("string")) for c in EVENT_COLUMNS}
+    return raw.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in EVENT_COLUMNS])
+
+
+def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed events from CSV files, each bound by its own header; missing columns are NULL, unknown ones dropped."""
+    raw = None
+    for _, files in sorted(_files_by_header(spark, path).items()):
+        part = _read_text_columns(spark, files)
+        raw = part if raw is None else raw.unionByName(part)
+    if raw is None:
+        raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in EVENT_COLUMNS))
+    text = {c: F.col(c) for c in EVENT_COLUMNS}
     text = {c: F.when(v != F.lit(""), v) for c, v in text.items()}
     refund = text["refund"]
     parsed_refund = parse_refund(refund)

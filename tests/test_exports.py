@@ -167,6 +167,17 @@ def test_read_payment_csv_binds_by_name(spark, scratch):
     assert rows[0]["user_id"] is None and rows[0]["country"] is None
 
 
+def test_read_payment_csv_binds_every_file_by_its_own_header(spark, scratch):
+    from subfunnel.sources.csv_files import read_payment_csv
+
+    # Made-up files with their columns in different orders.
+    for name, text in {"a.csv": "user_id,country,event_date\nU1,Spain,2025-01-01\n", "b c.csv": "country,event_date,user_id\nChile,2025-01-02,U2\nPeru,2025-01-03,U3\n", "d.csv": "user_id,country,event_date\nU4,Cuba,2025-01-04\n"}.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    rows = sorted((r["user_id"], r["country"], r["event_date"].day) for r in read_payment_csv(spark, scratch).collect())
+    assert rows == [("U1", "Spain", 1), ("U2", "Chile", 2), ("U3", "Peru", 3), ("U4", "Cuba", 4)]
+
+
 def test_read_payment_csv_rejects_malformed_dates(spark, scratch):
     from subfunnel.sources.csv_files import read_payment_csv
 
