@@ -1,7 +1,7 @@
 """Propensity models on Spark ML: which users will convert or renew.
 
-Categorical attributes are indexed (NULL and unseen values get their own
-index) and one-hot encoded; a regularised logistic regression is trained on
+Categorical attributes, with NULL as a value of its own, are hashed into a fixed
+number of features; a regularised logistic regression is trained on
 a deterministic four-fifths split of users and evaluated on the held-out
 fifth.  Training and scoring are distributed Spark ML stages.
 """
@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subfunnel.workspace import checkpointed
+
 NULL_TOKEN = "<null>"
 EMPTY_TOKEN = "<empty>"
 HOLDOUT_BUCKETS = 5
+HASHED_FEATURES = 1 << 12
 # L2 strengths tried on the validation split.
 REGULARISATION_GRID = (0.003, 0.03, 0.3, 3.0)
 
@@ -55,15 +58,14 @@ def fit_and_score(
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
         holdout_flag(key).alias("_holdout"),
     )
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
-                        handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + list(numeric), outputCol="features")
+    filled = checkpointed(filled)  # read by every fit and evaluation below
+    # Hashing needs no list of the values, which for dirty text has no bound.
+    hashed = FeatureHasher(inputCols=[*categorical, *numeric], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol=label, elasticNetParam=0.0, maxIter=100)
     train = filled.where(~F.col("_holdout"))
     # Regularisation strength chosen on a validation split of the training users only.
     search = TrainValidationSplit(
-        estimator=Pipeline(stages=[*idx, ohe, asm, lr]),
+        estimator=Pipeline(stages=[hashed, lr]),
         estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(regs)).build(),
         evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss"),
         trainRatio=0.8,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from subfunnel.functions.predicates import received_between, utc_date
 from subfunnel.operators.acquisition import latest_reports
-from subfunnel.operators.dedup import earliest_per_key
+from subfunnel.operators.dedup import earliest_per_key, first_seen
 from subfunnel.sources import progress
 from subfunnel.sources.tables import AD_SPEND, PAYMENT_EVENTS, read_table, table_path
 from subfunnel.workspace import job_dir
@@ -26,28 +26,6 @@ from subfunnel.workspace import job_dir
 FILES_PER_DAY = 4
 
 
-def first_seen(backlog: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The backlog's earliest copy of each transaction, unless ``held`` has one received no later."""
-    first = earliest_per_key(backlog, ["transaction_id"], "received_at")
-    if held is None:
-        return first
-    known = already_held(held, backlog).groupBy("transaction_id").agg(F.min("received_at").alias("_held_at"))
-    return first.join(known, "transaction_id", "left").where("_held_at is null or received_at < _held_at").drop("_held_at")
-
-
-def already_held(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the target whose transactions are in the batch.
-
-    A semi join of the large target against the batch lets Spark inject a
-    runtime Bloom filter, built from the batch's filtered scan, into the
-    target's scan, so a merge shuffles about a batch's worth of ids rather
-    than the whole target's; the join with the batch then runs against this small set.
-    ``batch`` should be the filtered rows themselves, not an aggregate of
-    them, for the filter to be injected.
-    """
-    return target.join(batch.select("transaction_id"), "transaction_id", "left_semi")
-
-
 def event_feed_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the event feed into a table keyed by transaction_id, updated once per received day.
 
@@ -70,7 +48,9 @@ def event_feed_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
         out = f"{base}/target/run={uuid.uuid4().hex[:12]}"
         day = F.date_format(utc_date("received_at"), "yyyy-MM-dd")
         held = None if target is None else target.select("transaction_id", "received_at")
-        first_seen(backlog, held).withColumn("received_day", day).repartition("received_day", F.pmod(F.xxhash64("transaction_id"), F.lit(FILES_PER_DAY))).write.partitionBy("received_day").parquet(out)
+        spread = F.pmod(F.xxhash64("transaction_id"), F.lit(FILES_PER_DAY))
+        new = first_seen(backlog, held).withColumn("received_day", day).repartition("received_day", spread)
+        new.write.partitionBy("received_day").parquet(out)
         filled = progress.folders(spark, out)
         for d in pending:
             folder = f"received_day={d}"

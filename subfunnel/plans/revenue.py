@@ -88,29 +88,26 @@ SELECT CAST(p - t AS INTEGER) AS days, COUNT(*) AS users FROM u WHERE t IS NOT N
 def payment_interval_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Renewals not about a week after the previous payment, same-day repeats included.
 
-    Gaps between different days come from the distinct (user, day) pairs,
-    ordered per user -- at most one row per calendar day, however many rows a
-    shared id holds.  Same-day repeats are every payment row except one per
-    (user, day); they are found with an anti join on a row id against the
-    first row of each pair, so a day holding millions of rows is never gathered
-    into one task.
+    Payments are counted per (user, day) before anything else. Gaps between
+    different days come from these pairs, ordered per user -- at most one row per
+    calendar day, however many rows a shared id holds. A day with n payments
+    gives n - 1 repeats, made from the count.
     """
-    pay = _clean_payments(spark, root).where(F.col("user_id").isNotNull()).select(
-        "user_id", "event_date", F.monotonically_increasing_id().alias("_rid")
-    )
-    firsts = pay.groupBy("user_id", "event_date").agg(F.min("_rid").alias("_rid"))
+    pay = _clean_payments(spark, root).where(F.col("user_id").isNotNull())
+    days = pay.groupBy("user_id", "event_date").agg(F.count("*").alias("_n"))
     w = Window.partitionBy("user_id").orderBy("event_date")
     lo, hi = NORMAL_GAP_DAYS
-    across = (
-        firsts.select("user_id", "event_date", F.lag("event_date").over(w).alias("prev_event_date"))
-        .where(F.col("prev_event_date").isNotNull())
-        .withColumn("gap_days", F.datediff("event_date", "prev_event_date"))
-        .where((F.col("gap_days") < lo) | (F.col("gap_days") > hi))
-    )
-    same_day = pay.join(firsts.select("_rid"), "_rid", "left_anti").select(
-        "user_id", "event_date", F.col("event_date").alias("prev_event_date"), F.lit(0).alias("gap_days")
+    dated = days.withColumn("_before", F.lag("event_date").over(w)).withColumn("_gap", F.datediff("event_date", "_before"))
+    odd_gap = F.coalesce((F.col("_gap") < lo) | (F.col("_gap") > hi), F.lit(False))
+    # Payment 1 of a day is seen against the day before, the others against the first one.
+    numbered = dated.withColumn("_first", F.when(odd_gap, 1).otherwise(2)).where(F.col("_first") <= F.col("_n"))
+    each = numbered.select("user_id", "event_date", "_before", "_gap", F.explode(F.sequence(F.col("_first").cast("long"), "_n")).alias("_k"))
+    first = F.col("_k") == 1
+    return each.select(
+        "user_id", "event_date",
+        F.when(first, F.col("_before")).otherwise(F.col("event_date")).alias("prev_event_date"),
+        F.when(first, F.col("_gap")).otherwise(0).alias("gap_days"),
     )
-    return across.unionByName(same_day)
 
 
 PAYMENT_INTERVAL_ANOMALIES_SQL = f"""WITH {CLEAN_CTE},

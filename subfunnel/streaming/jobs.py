@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from subfunnel.functions.predicates import is_clean, is_payment, is_trial, utc_date
 from subfunnel.operators import funnel
-from subfunnel.operators.dedup import earliest_per_key
+from subfunnel.operators.dedup import earliest_per_key, first_seen
 from subfunnel.operators.value import NET_PROCEEDS, WEEKLY_PRICE
 from subfunnel.plans.funnels import FUNNEL_COUNTS_COHORT_SQL
 from subfunnel.schema import EVENT_SCHEMA
@@ -41,25 +41,24 @@ def streaming_late_arrivals(spark: SparkSession, root: str, max_files_per_trigge
 
 
 def streaming_transaction_dedup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append the first arrival of every transaction; redeliveries are dropped however late.
+    """The first-received copy of every transaction; redeliveries are dropped however late.
 
-    Each micro-batch keeps its earliest copy per transaction and appends the
-    ones the target does not hold yet (an anti join on transaction_id).
+    Each micro-batch appends its earliest copy per transaction unless the
+    target holds one received no later. Files may land in another order than
+    their rows were received, so a copy that replaces a held one stands
+    beside it until the table is read.
     """
     events, base = _setup(spark, root, "streaming_transaction_dedup", max_files_per_trigger)
     table = BatchTable(spark, f"{base}/target")
     columns = [f.name for f in EVENT_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, ["transaction_id"], "received_at")
         paths = table.paths()
-        if paths:
-            seen = spark.read.schema("transaction_id string").parquet(*paths)
-            first = first.join(seen, "transaction_id", "left_anti")
-        table.write(first.select(*columns), batch_id)
+        held = spark.read.schema("transaction_id string, received_at timestamp").parquet(*paths) if paths else None
+        table.write(first_seen(batch, held).select(*columns), batch_id)
 
     run_to_end(events.writeStream.foreachBatch(merge), f"{base}/checkpoint")
-    return table.read_all(EVENT_SCHEMA).select(*columns)
+    return earliest_per_key(table.read_all(EVENT_SCHEMA).select(*columns), ["transaction_id"], "received_at")
 
 
 def _upserting(spark, root, job, max_files_per_trigger, build, keys, schema):

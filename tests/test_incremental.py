@@ -107,6 +107,16 @@ def test_ad_spend_upsert_matches_sql(spark, data_root):
     compare(merges.ad_spend_latest_upsert(spark, root), duck(root), merges.AD_SPEND_LATEST_UPSERT_SQL)
 
 
+def test_stream_keeps_the_first_received_copy_whatever_file_it_is_in(spark, scratch):
+    def copy(day):
+        return event("u1", "recurrent", 7, transaction_id="txn_1", received_at=BASE + dt.timedelta(days=day))
+
+    for day in (3, 1, 2):
+        spark.createDataFrame([copy(day)], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "payment_events.parquet"))
+        rows = streaming.streaming_transaction_dedup(spark, scratch, max_files_per_trigger=1).collect()
+        assert [r["received_at"] for r in rows] == [copy(3 if day == 3 else 1)[13]]
+
+
 STREAMS = [
     "streaming_late_arrivals",
     "streaming_transaction_dedup",
