@@ -25,3 +25,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     # At most 2 * per_class ids.
     rows = texts.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("label").alias("label")).orderBy("id").toArrow()
     return rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist(), np.int64)
+
+
+def class_weights(labels: DataFrame, label: str, sample: np.ndarray) -> np.ndarray:
+    """Weight of each sampled row that gives the classes the shares they have among all labels not held out."""
+    known = labels.where(F.col(label).cast("int").isin(0, 1)).where(~held_out("doc_id"))
+    counts = dict(known.groupBy(F.col(label).cast("int")).count().collect())
+    weights = np.array([counts.get(k, 0) / max(1, int((sample == k).sum())) for k in (0, 1)])[sample]
+    return weights / max(1e-9, weights.mean()) if len(weights) else weights

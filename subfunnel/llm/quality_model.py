@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.llm.labels import held_out, labelled_sample
+from subfunnel.llm.labels import class_weights, held_out, labelled_sample
 from subfunnel.llm.quality_rules import count_texts, per_row
 from subfunnel.llm.texts import NOT_SPACE, find_words, map_texts, range_hashes, runs, text_bytes
 from subfunnel.sources.tables import read_table
@@ -118,11 +118,10 @@ def _quadrants(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray
     return gain, step
 
 
-def train(numbers: np.ndarray, good: np.ndarray, class_weights: tuple[float, float] = (1.0, 1.0)) -> Model | None:
-    """Fit the tables; ``class_weights`` are those of label 0 and 1. None without both labels."""
+def train(numbers: np.ndarray, good: np.ndarray, weight: np.ndarray) -> Model | None:
+    """Fit the tables to weighted rows. None without both labels."""
     if len(set(good.tolist())) < 2:
         return None
-    weight = np.where(good == 1, class_weights[1], class_weights[0])
     share = (weight * good).sum() / weight.sum()
     base = float(np.log(share / (1 - share)))
     total, width = np.full(len(good), base), numbers.shape[1]
@@ -171,11 +170,8 @@ def score(numbers: np.ndarray, model: Model | None) -> np.ndarray:
 def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row of ``docs``; ``labels`` has ``doc_id`` and ``quality``."""
     texts, good = labelled_sample(docs, labels, "quality", per_class)
-    kinds = dict(labels.where("quality in (0, 1)").where(~held_out("doc_id")).groupBy(F.col("quality").cast("int")).count().collect())
-    weights = tuple(kinds.get(k, 0) / max(1, int((good == k).sum())) for k in (0, 1))
     numbers = [text_numbers(part) for _, part in runs(pa.array(texts, pa.string()))]
-    scale = len(good) / max(1e-9, sum(weights[g] for g in good))
-    model = train(np.concatenate(numbers), good, (weights[0] * scale, weights[1] * scale)) if numbers else None
+    model = train(np.concatenate(numbers), good, class_weights(labels, "quality", good)) if numbers else None
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(text_numbers(batch.column(1)), model))], ["doc_id", "score"])

@@ -8,7 +8,8 @@ still shares most of its n-grams with known ones.
 
 Labels are learned from a bounded sample: ``SAMPLE_PER_CLASS`` labelled texts of
 each class, or all if there are fewer, never from rows held out by
-``held_out``. Only the text is an input of the score.
+``held_out``. A quarter of the sample is kept from training and fits the scale of the
+scores to how common toxic texts are among the labels. Only the text is an input of the score.
 
 Once trained, an n-gram counts only by the difference it makes between the two
 classes, so scoring a text is one table look-up per n-gram and a mean. A missing
@@ -24,16 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.llm.labels import held_out, labelled_sample
+from subfunnel.llm.labels import class_weights, held_out, labelled_sample
 from subfunnel.llm.texts import ALPHANUMERIC, LOWER, map_texts, runs, text_bytes
 from subfunnel.sources.tables import read_table
 
-SAMPLE_PER_CLASS = 800
+SAMPLE_PER_CLASS = 1000
 BUCKET_BITS = 17
 DIMENSIONS = 2
 STEPS = 40
 RATE = 0.03
 DECAY = 0.08
+# A text's mean includes so many n-grams of weight 0, so that a few words alone don't decide.
+EVEN_NGRAMS = 3000
 # N-grams of fewer sample texts have no weight; in a sample of under 600 texts, of fewer than one in fifty.
 MIN_TEXTS = 12
 SIZES = (3, 4, 5, 6)
@@ -85,7 +88,7 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = STEPS, seed:
         found, n = np.unique(np.concatenate([b for b, _ in _ngrams(pa.array([text], pa.string()))] or [np.zeros(0, np.int32)]), return_counts=True)
         doc.append(np.full(len(found), k, np.int32))
         bucket.append(found)
-        share.append((n / max(1, n.sum())).astype(np.float32))
+        share.append((n / (n.sum() + EVEN_NGRAMS)).astype(np.float32))
     doc, bucket, share = map(np.concatenate, (doc, bucket, share))
     texts_with = np.bincount(bucket, minlength=size)
     least = max(2, min(MIN_TEXTS, count // 50))
@@ -113,20 +116,46 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = STEPS, seed:
     return Model(1000 * (embeddings @ (layer[:, 1] - layer[:, 0])), float(bias[1] - bias[0]))
 
 
-def score(column: pa.Array, model: Model) -> np.ndarray:
-    """The chance of "toxic" for every text of a batch."""
+def calibrate(model: Model, texts: list[str | None], toxic: np.ndarray, weight: np.ndarray) -> Model:
+    """The model with its log-odds stretched and shifted so that they fit weighted texts it was not trained on."""
+    if len(set(toxic.tolist())) < 2:
+        return model
+    odds = np.concatenate([log_odds(part, model) for _, part in runs(pa.array(texts, pa.string()))])
+    x = np.stack([odds, np.ones(len(odds))], 1)
+    fit = np.array([1.0, 0.0])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        fit += np.linalg.solve(curve, x.T @ (weight * (toxic - p)) - 0.1 * (fit - [1, 0]))
+    return Model((model.weights * fit[0]).astype(np.float32), float(model.bias * fit[0] + fit[1])) if fit[0] > 0 else model
+
+
+def fit_model(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray) -> Model:
+    """Train on three of four texts and calibrate on the fourth."""
+    last = np.arange(len(texts)) % 4 == 3
+    kept, aside = ([t for t, x in zip(texts, last, strict=True) if x == side] for side in (False, True))
+    return calibrate(train(kept, toxic[~last]), aside, toxic[last], weight[last])
+
+
+def log_odds(column: pa.Array, model: Model) -> np.ndarray:
+    """The log-odds of "toxic" for every text of a batch, within plus and minus 30."""
     total, count = np.zeros(len(column)), np.zeros(len(column), np.int64)
     for buckets, at in _ngrams(column):
         summed = np.concatenate([[0], np.cumsum(model.weights[buckets], dtype=np.float64)])
         total += np.diff(summed[at])
         count += np.diff(at)
-    return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + model.bias, -50, 50)))
+    return np.clip(total / (count + EVEN_NGRAMS) + model.bias, -30, 30)
+
+
+def score(column: pa.Array, model: Model) -> np.ndarray:
+    """The chance of "toxic" for every text of a batch."""
+    return 1 / (1 + np.exp(-log_odds(column, model)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row of ``docs``; ``labels`` has ``doc_id`` and ``toxic``."""
     texts, toxic = labelled_sample(docs, labels, "toxic", per_class)
-    model = docs.sparkSession.sparkContext.broadcast(train(texts, toxic))
+    model = docs.sparkSession.sparkContext.broadcast(fit_model(texts, toxic, class_weights(labels, "toxic", toxic)))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [score(part, model.value) for _, part in runs(batch.column(1))]

@@ -55,6 +55,6 @@ def test_interactions_are_learned():
     rng = np.random.default_rng(0)
     x = rng.random((3000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(int)
-    model = quality_model.train(x, y)
+    model = quality_model.train(x, y, np.ones(len(y)))
     z = rng.random((1000, 3))
     assert area(((z[:, 0] > 0.5) ^ (z[:, 1] > 0.5)).astype(int), quality_model.score(z, model)) > 0.9
