@@ -2,14 +2,14 @@
 
 A gear hash rolls over the bytes of every text: each byte shifts it by one bit
 and adds a random number, so it depends on the last 32 bytes only. A chunk ends
-where the hash is higher than at the ``REACH`` positions before and not lower than at
-those after. Borders therefore follow the content: text inserted before a passage moves its chunks but does not
+where the hash is not lower than at the ``REACH`` positions before and after; text
+that repeats itself, such as one word over and over, so has a chunk for each repetition. Borders therefore follow the content: text inserted before a passage moves its chunks but does not
 change them. Chunks with equal digests in different documents are repeated, and
 neighbouring repeated chunks of a document make up a passage.
 
 A shared passage is found but for the part before its first border and after
 its last one, about 70 bytes on average; passages of which at least ``MIN_BYTES`` are left
-are reported. Sentences of a dozen words that many documents share stay below that.
+are reported. Sentences of up to twenty words that many documents share stay below that.
 
 Digests are counted before the shuffle, so a passage in a third of all documents is no hot
 group. Rows that share an id count as one document. A missing or empty text has
@@ -28,7 +28,7 @@ from subfunnel.llm.texts import map_texts, range_hashes, runs, text_bytes
 from subfunnel.sources.tables import read_table
 
 REACH = 20
-MIN_BYTES = 64
+MIN_BYTES = 128
 
 _WINDOW = 32
 _GEAR = np.random.default_rng(32).integers(1, 1 << 32, 256, dtype=np.uint32)
@@ -55,7 +55,7 @@ def chunk_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         rolled[width:] += rolled[:-width] << np.uint32(width)
     side = _highest(rolled, REACH)
     here = rolled[place]
-    last = (here > side[place - REACH]) & (here >= side[place + 1])
+    last = (here >= side[place - REACH]) & (here >= side[place + 1])
     last[at[1:][np.diff(at) > 0] - 1] = True
     ends = np.flatnonzero(last) + 1
     starts = np.concatenate([[0], ends[:-1]])[: len(ends)]

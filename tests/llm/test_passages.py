@@ -19,7 +19,7 @@ def plain_chunks(text):
         while len(after) < p.REACH:
             tail = (tail << 1) % (1 << 32)
             after.append(tail)
-        if i == len(hashes) - 1 or (h > max([*before, 0]) and h >= max(after)):
+        if i == len(hashes) - 1 or (h >= max([*before, 0]) and h >= max(after)):
             out.append((start, i + 1))
             start = i + 1
     return out
@@ -51,6 +51,12 @@ def test_shared_passages_are_found_and_other_texts_left(spark):
     assert all(r.first_doc_id == 60 + (r.doc_id - 60) % 10 for r in rows)
 
 
+def test_one_word_over_and_over_is_a_shared_passage(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [prose(rng, 50) + "The " * n + prose(rng, 50) for n in (60, 80, 3)])
+    assert {r.doc_id for r in p.find_shared_passages(docs).collect()} == {0, 1}
+
+
 def test_removal_keeps_the_first_occurrence(spark):
     texts, passage = cases()
     docs = documents(spark, texts + ODD)
