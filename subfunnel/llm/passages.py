@@ -65,6 +65,11 @@ def chunk_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _chunk_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     row, start, end, digest = chunk_texts(batch.column(1))
+    # Equal chunks in a row are shared or not together, so one record stands for all of them.
+    first = np.ones(len(row), bool)
+    first[1:] = (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])
+    last = np.append(first[1:], True)[: len(row)]
+    row, start, end, digest = row[first], start[first], end[last], digest[first]
     return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest.view(np.int64))], ["doc_id", "start", "end", "digest"])
 
 
