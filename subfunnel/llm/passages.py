@@ -11,8 +11,8 @@ A shared passage is found but for the part before its first border and after
 its last one, about 70 bytes on average; passages of which at least ``MIN_BYTES`` are left
 are reported. Sentences of up to twenty words that many documents share stay below that.
 
-Digests are counted before the shuffle, so a passage in a third of all documents is no hot
-group. Rows that share an id count as one document. A missing or empty text has
+Digests are counted before the shuffle; the chunks themselves then meet by digest, so a
+passage of very many documents makes for a large task. Rows that share an id count as one document. A missing or empty text has
 no passages, and neither does a row without an id. Only ``doc_id`` and ``text`` are read.
 """
 
