@@ -13,9 +13,12 @@ by at least 85 % of their union, and linked texts form groups.
    classes: the rarest postings of each, all but ``MIN_MATCHES - 1``. Only
    prefixes are merged, the long lists are skipped. A prefix list of up to
    ``SHORT_LIST`` classes gives its pairs. In a longer one each class is paired
-   with the most typical classes of similar size in the list, so the number of
-   pairs grows with the list and not with its square.
+   with the most typical classes of similar size in the list first.
 4. Pairs with ``MIN_MATCHES`` equal coordinates are confirmed on the full sets.
+5. Long lists whose classes are not all in one group by then are searched in full.
+   Lists with common classes are put together and cut into blocks, large groups apart
+   from the rest, and every two blocks that are not of one group are compared. Only one
+   link between two groups is returned, so the rows stay few however many pairs there are.
 
 A pair at exactly 85 % has 40 of 64 equal coordinates but for one time in over
 100,000. A missing text or one without words has an empty set and is linked with
@@ -38,6 +41,9 @@ MIN_PERCENT = 85
 COORDINATES = 64
 MIN_MATCHES = 40
 SHORT_LIST = 24
+# Classes and shingles of a block, on average at most.
+BLOCK_CLASSES = 256
+BLOCK_SHINGLES = 1 << 20
 
 _RNG = np.random.default_rng(64)
 _FACTORS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,19 +98,27 @@ def _shingle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(sets.view(np.int64)))], ["id", "shingles"])
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of classes (``a`` < ``b``) with at least MIN_MATCHES equal coordinates."""
+def _shared_postings(classes: DataFrame) -> DataFrame:
+    """``lists`` of every class that can reach the threshold: its postings that others have too, rarest first."""
     postings = classes.select("id", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("id", "n_shingles", F.expr("shiftleft(cast(coordinate as long), 32) + value").alias("posting"))
     listed = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
-    shared = checkpointed(
+    return checkpointed(
         postings.join(listed, "posting")
         .groupBy("id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("lists"))
         .where(F.size("lists") >= MIN_MATCHES)
         .withColumn("fame", F.expr("aggregate(lists, 0L, (s, x) -> s + x.length)"))
     )
-    prefix = shared.select("id", "n_shingles", F.explode(F.expr(f"slice(lists, 1, size(lists) - {MIN_MATCHES - 1})")).alias("list")).select("id", "n_shingles", "list.*")
+
+
+def _prefixes(shared: DataFrame) -> DataFrame:
+    return shared.select("id", "n_shingles", F.explode(F.expr(f"slice(lists, 1, size(lists) - {MIN_MATCHES - 1})")).alias("list")).select("id", "n_shingles", "list.*")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs of classes (``a`` < ``b``) with at least MIN_MATCHES equal coordinates: all of short lists, typical ones of long lists."""
+    prefix = _prefixes(shared)
 
     def similar(x: str, y: str) -> str:
         return f"100 * least({x}.n_shingles, {y}.n_shingles) >= {MIN_PERCENT} * greatest({x}.n_shingles, {y}.n_shingles)"
@@ -140,14 +154,68 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(f"100 * common >= {MIN_PERCENT} * (size(of_a) + size(of_b) - common)").select("a", "b")
 
 
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Links between the classes of two blocks, or within one, that join all groups which any links of theirs join."""
+    ids, side, size = (table[k].to_numpy() for k in ("id", "side", "n_shingles"))
+    label = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+    signature = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    codes = np.unique(table["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+    at = np.concatenate([[0], np.cumsum(size)])
+    seen, out = np.zeros(codes.max(initial=0) + 1, bool), []
+    one = not side.any()
+    right = np.arange(len(ids)) if one else np.flatnonzero(side == 1)
+    for x in np.flatnonzero(side == 0).tolist():
+        near = right[x + 1 :] if one else right
+        near = near[label[near] != label[x]]
+        near = near[100 * np.minimum(size[near], size[x]) >= MIN_PERCENT * np.maximum(size[near], size[x])]
+        near = near[(signature[near] == signature[x]).sum(1) >= MIN_MATCHES]
+        if not len(near):
+            continue
+        seen[codes[at[x] : at[x + 1]]] = True
+        first = np.cumsum(size[near]) - size[near]
+        common = np.add.reduceat(seen[codes[np.repeat(at[near] - first, size[near]) + np.arange(size[near].sum())]], first, dtype=np.int64)
+        seen[codes[at[x] : at[x + 1]]] = False
+        for y in near[100 * common >= MIN_PERCENT * (size[x] + size[near] - common)].tolist():
+            if label[y] != label[x]:
+                out.append((ids[x], ids[y]))
+                label[label == label[y]] = label[x]
+    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+
+
+def _links_in_long_lists(shared: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame | None:
+    """Links that join different ``groups`` within long lists, or None if each list is in one group."""
+    listed = _prefixes(shared).where(F.col("length") > SHORT_LIST).select("id", "posting").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = checkpointed(listed.groupBy("posting").agg(F.min("id").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting", "leader"))
+    if mixed.isEmpty():
+        return None
+    families = connected_components(listed.join(mixed, "posting").select(F.col("id").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("component", "family")
+    members = families.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).join(classes.select("id", "n_shingles", "signature"), "id")
+    members = checkpointed(members)
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.withColumn("cell", F.when(F.col("n") >= BLOCK_CLASSES, F.col("component")))
+    cells = sizes.groupBy("family", "cell").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_CLASSES, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    cells = checkpointed(sizes.alias("s").join(cells.alias("c"), F.expr("s.family = c.family and s.cell <=> c.cell")).select("s.component", "s.family", "s.cell", "c.blocks"))
+    members = members.join(cells, ["family", "component"]).withColumn("block", F.concat_ws(" ", "family", "cell", F.expr("pmod(xxhash64(id), blocks)")))
+    blocks = checkpointed(members.select("family", "cell", "block").distinct())
+    pairs = blocks.alias("x").join(blocks.alias("y"), F.expr("x.family = y.family and x.block <= y.block and (x.cell is null or not x.cell <=> y.cell)"))
+    sides = checkpointed(pairs.select(F.col("x.block").alias("p"), F.col("y.block").alias("q"), F.explode(F.expr("if(x.block = y.block, array((x.block as block, 0 as side)), array((x.block as block, 0 as side), (y.block as block, 1 as side)))")).alias("of")).select("p", "q", "of.*"))
+    sets = map_texts(docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), ["doc_id", "text"], _shingle_rows, "id long, shingles array<long>").where(F.size("shingles") > 0).dropDuplicates(["id"])
+    rows = members.drop("n_shingles").join(sets.withColumn("n_shingles", F.size("shingles").cast("long")), "id").join(sides, "block")
+    return checkpointed(rows.select("p", "q", "id", "side", "component", "n_shingles", "signature", "shingles").groupBy("p", "q").applyInArrow(_link_blocks, "a long, b long"))
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = checkpointed(map_texts(docs, ["doc_id", "text"], _sketch, "doc_id long, n_shingles long, digest binary, signature array<int>"))
     same = sketches.where("digest is not null and doc_id is not null").groupBy("digest")
     classes = checkpointed(same.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    pairs = checkpointed(_candidates(classes))
-    groups = connected_components(_confirmed(pairs, docs))
+    shared = _shared_postings(classes)
+    links = checkpointed(_confirmed(checkpointed(_candidates(shared)), docs))
+    groups = connected_components(links)
+    more = _links_in_long_lists(shared, classes, groups, docs)
+    if more is not None:
+        groups = connected_components(links.union(more))
     named = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     known = F.col("doc_id").isNotNull()
     out = sketches.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

@@ -62,6 +62,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_many_copies_without_a_common_original_are_one_group(spark):
+    rng = random.Random(5)
+    base = " ".join(prose(rng, 200).split())
+    texts = [changed(rng, base, 2) for _ in range(1000)]
+    _, groups = plain_groups(texts)
+    assert len(set(groups)) < 5
+    assert len(texts) > n.BLOCK_CLASSES
+    rows = n.group_near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(groups))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 50)
     docs = spark.createDataFrame([(3, text, "x"), (2, text, "y"), (2, text, "y"), (7, None, "z"), (None, text, "w")], "doc_id long, text string, kept string")
