@@ -73,15 +73,15 @@ def _chunk_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest.view(np.int64))], ["doc_id", "start", "end", "digest"])
 
 
-def find_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """One row per passage that a document shares with others.
-
-    ``start`` and ``end`` are byte positions in the UTF-8 text, and ``first_doc_id`` is the
-    smallest id that has a part of it.
-    """
+def _repeated_chunks(docs: DataFrame) -> DataFrame:
+    """The chunks that other documents have too, with ``first``, the smallest id that has the chunk."""
     chunks = map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), ["doc_id", "text"], _chunk_rows, "doc_id long, start int, end int, digest long")
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    repeated = chunks.join(shared, "digest").select("doc_id", "start", "end", "first")
+    return chunks.join(shared, "digest").select("doc_id", "start", "end", "first")
+
+
+def _passages(repeated: DataFrame, min_bytes: int) -> DataFrame:
+    """Neighbouring chunks put together, if they have ``min_bytes`` at least."""
     # A passage goes on while a chunk begins no later than where those before it end.
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
@@ -90,9 +90,21 @@ def find_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     return passages.where(F.col("end") - F.col("start") >= min_bytes).select("doc_id", "start", "end", "first_doc_id")
 
 
+def find_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """One row per passage that a document shares with others.
+
+    ``start`` and ``end`` are byte positions in the UTF-8 text, and ``first_doc_id`` is the
+    smallest id that has a part of it.
+    """
+    return _passages(_repeated_chunks(docs), min_bytes)
+
+
 def remove_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``docs`` without the passages that a document of a smaller id has already; all columns stay."""
-    later = find_shared_passages(docs, min_bytes).where("first_doc_id < doc_id")
+    """``docs`` without the passages that documents of smaller ids have already; all columns stay.
+
+    Only chunks that an earlier document has are cut, so every chunk stays in the first document that has it.
+    """
+    later = _passages(_repeated_chunks(docs).where("first < doc_id"), min_bytes)
     cuts = later.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     joined = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("id"), "text").join(cuts, F.col("id") == F.col("of"), "left").select("document", "text", "cuts")
 
@@ -114,5 +126,5 @@ def remove_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
-    """The passages that texts of ``documents`` share."""
-    return find_shared_passages(read_table(spark, root, "documents"))
+    """``doc_id`` and ``text`` of every row of ``documents``, without the passages that earlier documents have."""
+    return remove_shared_passages(read_table(spark, root, "documents").select("doc_id", "text"))

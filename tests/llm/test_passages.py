@@ -69,6 +69,16 @@ def test_removal_keeps_the_first_occurrence(spark):
             assert kept[i] == text
 
 
+def test_the_first_of_equal_documents_keeps_what_no_earlier_one_has(spark, tmp_path):
+    rng = random.Random(8)
+    line, own = " ".join(prose(rng, 60).split()), " ".join(prose(rng, 150).split())
+    texts = {3: f"{prose(rng, 80)} {line}", 5: f"{line} {own}", 9: f"{line} {own}", 11: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r.doc_id: r.text for r in p.shared_passages(spark, str(tmp_path)).collect()}
+    assert kept[3] == texts[3] and kept[9] == "" and kept[11] is None
+    assert kept[5].endswith(own) and line not in kept[5]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = prose(random.Random(2), 100)
     same = spark.createDataFrame([(1, text), (1, text), (None, text), (None, text)], "doc_id long, text string")
