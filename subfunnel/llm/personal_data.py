@@ -44,7 +44,9 @@ _CUE = re.compile(r"[0-9@]|[(\[]at[)\]]")
 _NEAR = re.compile(r"(?:\S++\s++){0,3}+$")
 _WORD = re.compile(r"\S+")
 _REACH = 3
+# A longer word is data without spaces, such as minified JSON; what stands between these marks counts as its words.
 _WORD_CHARS = 200
+_PIECE = re.compile(r"""[^\s,;"'{}<>=&|]+""")
 
 Span = tuple[int, int, int]
 
@@ -78,7 +80,7 @@ def pattern_spans(text: str) -> list[Span]:
 # Features of a whole segment: its text, and the words before it.
 _CLUES = {
     "bias": r"",
-    "at sign": r"^[^\s@]+@[^\s@]+\.[^\s@]+$",
+    "at sign": r"^[^\s@]++@(?=[^\s@]++$)[^\s@]+\.[^\s@]",
     "written at": r"^[\w.+-]+ ?[(\[]at[)\]] ?[\w-]+(?: ?(?:[(\[]dot[)\]]|\.) ?[\w-]+)+$",
     "dotted quad": r"^\d{1,3}(?:\.\d{1,3}){3}$",
     "colon groups": r"^[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){3,7}$",
@@ -92,7 +94,7 @@ _CLUES = {
     "long hex": r"^[0-9a-fA-F]{24,}$",
     "one word": r"^\S+$",
     "short": r"^.{1,5}$",
-    "mostly letters": r"^\D*\d?\D*$",
+    "mostly letters": r"^\D*+\d?\D*+$",
 }
 _CONTEXT = {
     "after a name for secrets": r"(?i)(?:token|secret|password|passwd|api.?key|key|bearer)\W*$",
@@ -107,9 +109,11 @@ N_FEATURES = len(_CLUES) + len(_CONTEXT) + len(_DIGIT_STEPS) + 1
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     """The span without quotes, marks and unmatched brackets around it."""
-    while start < end and (text[start] in "\"'<{=:*#&$%!|,;" or text[start] in "([" and not any(c in text[start:end] for c in ")]")):
+    closed = text.find(")", start, end) >= 0 or text.find("]", start, end) >= 0
+    while start < end and (text[start] in "\"'<{=:*#&$%!|,;" or text[start] in "([" and not closed):
         start += 1
-    while start < end and (text[end - 1] in "\"'>}=:*#&$%!|,;.?" or text[end - 1] in ")]" and not any(c in text[start:end] for c in "([")):
+    opened = text.find("(", start, end) >= 0 or text.find("[", start, end) >= 0
+    while start < end and (text[end - 1] in "\"'>}=:*#&$%!|,;.?" or text[end - 1] in ")]" and not opened):
         end -= 1
     return start, end
 
@@ -205,17 +209,17 @@ def trained_model(count: int = TRAINING_SENTENCES) -> segments.Model:
 
 
 def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words that hold a cue or stand near one, cut at very long words."""
-    words = [m.span() for m in _WORD.finditer(text)]
+    """Runs of words that hold a cue or stand near one; very long words are cut at punctuation."""
+    words = []
+    for m in _WORD.finditer(text):
+        words += [m.span()] if m.end() - m.start() <= _WORD_CHARS else [piece.span() for piece in _PIECE.finditer(text, *m.span())]
     near = np.zeros(len(words) + 1, np.int64)
     for k, (a, b) in enumerate(words):
-        if b - a <= _WORD_CHARS and _CUE.search(text, a, b):
+        if _CUE.search(text, a, b):
             near[max(0, k - _REACH)] += 1
             near[min(len(words), k + _REACH + 1)] -= 1
     out, last = [], -2
     for k in np.flatnonzero(np.cumsum(near[:-1])).tolist():
-        if words[k][1] - words[k][0] > _WORD_CHARS:
-            continue
         if k != last + 1:
             out.append([])
         out[-1].append(words[k])

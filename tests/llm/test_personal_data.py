@@ -55,6 +55,18 @@ def test_the_model_adds_what_patterns_miss_and_leaves_clean_text():
         assert p.find_spans(text, model) == [], text
 
 
+def test_very_long_words_are_searched_too():
+    # The secrets and the number are made up for the test.
+    rng, model = random.Random(4), p.trained_model()
+    key, token = "".join(rng.choices("0123456789abcdef", k=300)), "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"
+    line = '{"name":"ka","town":"' + "lo" * 120 + f'","phone":"555-123-4567","note":"mi","token":"{token}","end":"un"}}'
+    assert " " not in line and len(line) > p._WORD_CHARS
+    for text, want in ((f'so token = "{key}" it', [("secret", key)]), (line, [("phone", "555-123-4567"), ("secret", token)])):
+        assert [(p.KINDS[k], text[a:b]) for a, b, k, _ in p.find_spans(text, model)] == want
+    for odd in ("(" * 300_000 + "1", "a" * 300_000 + "1b2", "1@" + "." * 300_000 + "@"):
+        p.find_spans(odd, model)
+
+
 def test_unseen_sentences_are_cut_right():
     model, right, total = p.trained_model(), 0, 0
     for sentence in p.training_sentences(300, seed=77):
