@@ -8,7 +8,7 @@ reaches the exchange as one row per map task, not as all of its rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subfunnel.functions.predicates import is_payment, is_trial
@@ -89,6 +89,38 @@ def trial_to_paid_conversion(events: DataFrame) -> DataFrame:
     return counts.select(ratio("tp", "t", on_zero="error", what="trial to paid conversion").alias("conversion_trial_to_first"))
 
 
+def payments_after_trial(clean: DataFrame, days: int) -> DataFrame:
+    """``user_id``, ``trial_day`` (first clean trial) and ``payments`` dated 0 to ``days`` days after it.
+
+    One row per non-NULL user with a trial. Rows are reduced to one per user and
+    day first, so an id that holds many rows stays small in the window over a user's days.
+    """
+    per_day = clean.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date").agg(
+        F.count_if(is_payment()).alias("payments"), F.count_if(is_trial()).alias("trials")
+    )
+    started = F.min(F.when(F.col("trials") > 0, F.col("event_date"))).over(Window.partitionBy("user_id"))
+    within = F.col("event_date").between(F.col("trial_day"), F.date_add("trial_day", days))
+    return (
+        per_day.withColumn("trial_day", started)
+        .where(F.col("trial_day").isNotNull())
+        .groupBy("user_id", "trial_day")
+        .agg(F.coalesce(F.sum(F.when(within, F.col("payments"))), F.lit(0)).alias("payments"))
+    )
+
+
+def first_trial_rows(clean: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each non-NULL user's first clean trial row, and ``recurrent_count``, its clean payments.
+
+    First by event date, then arrival, then transaction. One aggregation, so copies
+    and the rows of a hot id are combined before the shuffle.
+    """
+    order = F.struct(F.struct("event_date", "received_at", "transaction_id").alias("_order"), *columns)
+    first = clean.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min(F.when(is_trial(), order)).alias("_first"), F.count_if(is_payment()).alias("recurrent_count")
+    )
+    return first.where(F.col("_first").isNotNull()).select("user_id", *[F.col(f"_first.{c}").alias(c) for c in columns], "recurrent_count")
+
+
 def _first_by_date(date: Column, name: Column) -> Column:
     """Ordering key: date, then a present name before a missing one, then the name."""
     return F.struct(date.alias("d"), name.isNull().alias("missing"), name.alias("name"))

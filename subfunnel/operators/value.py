@@ -36,8 +36,8 @@ def net_proceeds(price: Decimal = WEEKLY_PRICE, commission: Decimal = STORE_COMM
     return Decimal(price) * (1 - Decimal(commission))
 
 
-def ltv_steps(funnel: DataFrame, names: Sequence[str], proceeds: Decimal = NET_PROCEEDS) -> DataFrame:
-    """step_k = m x c1 x ... x ck (left to right, doubles) and ltv = their sum.
+def ltv_step_columns(names: Sequence[str], proceeds: Decimal = NET_PROCEEDS) -> tuple[list[Column], Column]:
+    """step_k = m x c1 x ... x ck (left to right, doubles), and their sum.
 
     A NULL rate (empty stage) makes that step, every later step and the total
     NULL, as plain multiplication propagates NULL.
@@ -50,6 +50,12 @@ def ltv_steps(funnel: DataFrame, names: Sequence[str], proceeds: Decimal = NET_P
     total = steps[0]
     for s in steps[1:]:
         total = total + s
+    return steps, total
+
+
+def ltv_steps(funnel: DataFrame, names: Sequence[str], proceeds: Decimal = NET_PROCEEDS) -> DataFrame:
+    """Every step's amount and the total (see ltv_step_columns)."""
+    steps, total = ltv_step_columns(names, proceeds)
     return funnel.select(*[s.alias(f"step_{k}") for k, s in enumerate(steps, start=1)], total.alias("ltv"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import types as T
 
 from subfunnel.functions.predicates import is_clean
 from subfunnel.operators import funnel, reports, users
-from subfunnel.sources import exports, versions
-from subfunnel.sources.csv_files import write_edges_csv
+from subfunnel.sources import exports
+from subfunnel.sources.csv_files import write_one_csv
+from subfunnel.sources.outputs import replace_table
 from subfunnel.sources.tables import PAYMENT_EXPORTS, read_table, table_path
 from subfunnel.workspace import job_dir
 
@@ -26,13 +27,13 @@ def _lines(spark, root):
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write typed events and the quarantine of export lines as new versions; returns their paths.
+    """Replace the tables of typed events and of quarantined export lines; returns their paths.
 
     Each write parses the lines it keeps, so no copy of the parsed feed is held.
     """
     parsed = exports.parse_export_lines(lines)
-    events = versions.write_version(exports.good_events(parsed), f"{out_dir}/events")
-    return events, versions.write_version(exports.quarantine(parsed), f"{out_dir}/quarantine")
+    events = replace_table(exports.good_events(parsed), f"{out_dir}/events")
+    return events, replace_table(exports.quarantine(parsed), f"{out_dir}/quarantine")
 
 
 def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +60,8 @@ def sankey_export_job(spark: SparkSession, root: str) -> DataFrame:
     events = spark.read.parquet(events_path)
     clean = events.where(is_clean())
     f = funnel.funnel_counts(users.user_rollup(clean), "cohort")
-    f_path = versions.write_version(f, f"{out}/funnel")
+    f_path = replace_table(f, f"{out}/funnel")
     f = spark.read.parquet(f_path)
-    versions.write_version(reports.summary_metrics(f), f"{out}/summary_metrics")
-    edges_path = write_edges_csv(reports.sankey_edges(f), f"{out}/sankey_edges")
+    replace_table(reports.summary_metrics(f), f"{out}/summary_metrics")
+    edges_path = write_one_csv(reports.sankey_edges(f), f"{out}/sankey_edges")
     return spark.read.schema(EDGE_SCHEMA).option("header", "true").csv(edges_path)

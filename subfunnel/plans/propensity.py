@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subfunnel.functions.predicates import is_payment, is_trial
 from subfunnel.operators import cleaning
 from subfunnel.operators.propensity import fit_and_score
-from subfunnel.sources import versions
+from subfunnel.sources.outputs import current_table, replace_table
 from subfunnel.sources.tables import PAYMENT_EVENTS, payment_events, table_path
 from subfunnel.workspace import job_dir
 
@@ -18,8 +18,8 @@ RENEWAL_TARGET = 4
 
 def _publish(spark, root, job, scores, evaluation) -> DataFrame:
     base = job_dir(spark, job, table_path(root, PAYMENT_EVENTS))
-    scores_path = versions.write_version(scores, f"{base}/scores")
-    versions.write_version(evaluation, f"{base}/evaluation")
+    scores_path = replace_table(scores, f"{base}/scores")
+    replace_table(evaluation, f"{base}/evaluation")
     return spark.read.parquet(scores_path)
 
 
@@ -64,4 +64,4 @@ def renewal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_evaluation(spark: SparkSession, root: str, job: str) -> DataFrame:
     """The held-out evaluation stored with the newest scores of ``job``."""
-    return versions.read_latest(spark, f"{job_dir(spark, job, table_path(root, PAYMENT_EVENTS))}/evaluation")
+    return spark.read.parquet(current_table(spark, f"{job_dir(spark, job, table_path(root, PAYMENT_EVENTS))}/evaluation"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from subfunnel.functions.ratios import round_ratio_half_up
 from subfunnel.operators import cleaning, funnel, quality, segments, users, value
 from subfunnel.schema import STAGE_COLUMNS
-from subfunnel.sources import versions
+from subfunnel.sources.outputs import replace_table, retire_table
 from subfunnel.sources.tables import PAYMENT_EVENTS, read_table, table_path
 from subfunnel.workspace import checkpointed, job_dir
 
@@ -104,15 +104,16 @@ def run_report(spark: SparkSession, events: DataFrame, out_dir: str) -> tuple[Da
     rollup = checkpointed(users.user_rollup(cleaning.clean_events(events)))
     for name, build in SECTIONS.items():
         try:
-            path = versions.write_version(build(rollup if name in OVER_USERS else events), f"{out_dir}/sections/{name}")
+            path = replace_table(build(rollup if name in OVER_USERS else events), f"{out_dir}/sections/{name}")
             written.append(path)
             status.append((name, "ok", None))
         except PySparkException as err:
             if not any(e in str(err) for e in REPORT_ERRORS):
                 raise
+            retire_table(spark, f"{out_dir}/sections/{name}")
             status.append((name, "failed", str(err)))
     status_df = spark.createDataFrame(status, "section string, state string, error string")
-    versions.write_version(status_df, f"{out_dir}/status")
+    replace_table(status_df, f"{out_dir}/status")
     rows = spark.read.schema(SECTION_SCHEMA).parquet(*written) if written else spark.createDataFrame([], SECTION_SCHEMA)
     return rows, status_df
 

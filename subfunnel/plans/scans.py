@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel.plans import reports
 from subfunnel.plans.exports import EDGE_SCHEMA
-from subfunnel.sources.csv_files import write_edges_csv
+from subfunnel.sources.csv_files import write_one_csv
 from subfunnel.sources.tables import PAYMENT_EVENTS, payment_events, table_path
 from subfunnel.workspace import job_dir
 
@@ -20,11 +20,10 @@ SCAN_PAYMENTS_SQL = "SELECT * FROM payment_events"
 def write_sankey_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the trial-cohort flow edges as one CSV file with a header; return the file read back.
 
-    Each run writes a new version beside the earlier ones, so a reader of the
-    previous file is never left with a half-written one.
+    Each run replaces the earlier file; a run that fails leaves it as it was.
     """
     base = job_dir(spark, "write_sankey_csv", table_path(root, PAYMENT_EVENTS))
-    path = write_edges_csv(reports.sankey_edges(spark, root), f"{base}/sankey_edges")
+    path = write_one_csv(reports.sankey_edges(spark, root), f"{base}/sankey_edges")
     return spark.read.schema(EDGE_SCHEMA).option("header", "true").csv(path)
 
 

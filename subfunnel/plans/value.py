@@ -4,9 +4,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from subfunnel.functions.predicates import is_payment, is_trial
+from subfunnel.functions.ratios import ratio
 from subfunnel.operators import cleaning, funnel, segments, users, value
 from subfunnel.plans.funnels import S, clean_rollup, population_funnel
 from subfunnel.plans.segments import REGION_CASE_SQL
@@ -229,32 +228,32 @@ def six_week_ltv(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue per trial user within six weeks of the trial, from users old enough to show it.
 
     A user counts if the first clean trial is at least 42 days before the last
-    clean event day of the table; payments count from the trial day to 42 days after
-    it. Users who have not had the time to renew are left out rather than taken as churned.
-    Rows are reduced to one per user and day before users are looked at.
+    clean event day of the table; the others are only counted in ``too_recent``. Up to five payments from the
+    trial day to 42 days after it count, so that recent users are not taken as churned.
     """
     clean = cleaning.clean_events(payment_events(spark, root))
-    days = clean.where(F.col("user_id").isNotNull()).groupBy("user_id", "event_date").agg(
-        F.count_if(is_payment()).alias("payments"), F.count_if(is_trial()).alias("trials")
-    )
-    started = F.min(F.when(F.col("trials") > 0, F.col("event_date"))).over(Window.partitionBy("user_id"))
     last_day = clean.agg(F.max("event_date")).scalar()
-    within = F.col("event_date").between(F.col("trial_day"), F.date_add("trial_day", HORIZON_DAYS))
-    seen = days.withColumn("trial_day", started).where(F.col("trial_day").isNotNull()).groupBy("user_id", "trial_day").agg(
-        F.sum(F.when(within, F.col("payments")).otherwise(0)).alias("payments")
+    seen = users.payments_after_trial(clean, HORIZON_DAYS)
+    old_enough = F.date_add("trial_day", HORIZON_DAYS) <= last_day
+    totals = seen.agg(
+        F.count_if(old_enough).alias(S[0]),
+        F.count_if(~old_enough).alias("too_recent"),
+        *[F.count_if(old_enough & (F.col("payments") >= k)).alias(S[k]) for k in range(1, 6)],
     )
-    old_enough = seen.where(F.date_add("trial_day", HORIZON_DAYS) <= last_day)
-    totals = old_enough.agg(F.count("*").alias("trial_users"), F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"))
-    per_user = F.try_divide(F.col("payments").cast("double"), F.col("trial_users").cast("double"))
-    return totals.select("trial_users", "payments", per_user.alias("payments_per_user"), (F.lit(float(value.NET_PROCEEDS)) * per_user).alias("ltv"))
+    payments = sum((F.col(c) for c in S[2:]), F.col(S[1]))
+    ltv = F.lit(float(value.NET_PROCEEDS)) * ratio(payments, S[0])
+    return totals.select(F.col(S[0]).alias("trial_users"), "too_recent", *S[1:], ltv.alias("ltv"))
 
 
 SIX_WEEK_LTV_SQL = f"""WITH {CLEAN_CTE},
 t AS (SELECT user_id, MIN(event_date) AS trial_day FROM clean
       WHERE payment_type = 'free_trial' AND user_id IS NOT NULL GROUP BY user_id),
-o AS (SELECT * FROM t WHERE trial_day + 42 <= (SELECT MAX(event_date) FROM clean)),
-s AS (SELECT (SELECT COUNT(*) FROM o) AS trial_users,
-             (SELECT COUNT(*) FROM clean JOIN o USING (user_id)
-              WHERE payment_type = 'recurrent' AND event_date BETWEEN trial_day AND trial_day + 42) AS payments)
-SELECT trial_users, payments, CASE WHEN trial_users = 0 THEN NULL ELSE CAST(payments AS DOUBLE) / trial_users END AS payments_per_user,
-  3.493::DOUBLE * CASE WHEN trial_users = 0 THEN NULL ELSE CAST(payments AS DOUBLE) / trial_users END AS ltv FROM s"""
+u AS (SELECT user_id, trial_day + 42 <= (SELECT MAX(event_date) FROM clean) AS old,
+        COUNT(*) FILTER (WHERE payment_type = 'recurrent' AND event_date BETWEEN trial_day AND trial_day + 42) AS n
+      FROM t JOIN clean USING (user_id) GROUP BY user_id, trial_day),
+c AS (SELECT COUNT(*) FILTER (WHERE old) AS trial_users, COUNT(*) FILTER (WHERE NOT old) AS too_recent,
+        COUNT(*) FILTER (WHERE old AND n >= 1) AS first_purchase, COUNT(*) FILTER (WHERE old AND n >= 2) AS second_purchase,
+        COUNT(*) FILTER (WHERE old AND n >= 3) AS third_purchase, COUNT(*) FILTER (WHERE old AND n >= 4) AS fourth_purchase,
+        COUNT(*) FILTER (WHERE old AND n >= 5) AS fifth_purchase FROM u)
+SELECT *, 3.493::DOUBLE * CASE WHEN trial_users > 0 THEN
+  CAST(first_purchase + second_purchase + third_purchase + fourth_purchase + fifth_purchase AS DOUBLE) / trial_users END AS ltv FROM c"""

@@ -1,17 +1,18 @@
-"""Event tables stored as CSV files with a header, and the flow-diagram CSV sink.
+"""Event tables stored as CSV files with a header, and results written as one CSV file.
 
 Spark's CSV reader takes the column order of the first file for all of them, so
 files are read together only if their headers are equal; every column is read as text (no inference, so '17.10' stays '17.10')
 and typed by name afterwards with the same rules as the export-line parser.
 Unlike the export ingest, a malformed date or refund flag here fails the job.
+A quoted field may hold line breaks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subfunnel.schema import EVENT_COLUMNS
-from subfunnel.sources import versions
 from subfunnel.sources.exports import DATE_COLUMNS, parse_refund, parse_timestamp
+from subfunnel.sources.outputs import replace_table
 
 
 def parse_event_dates(events: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS) -> DataFrame:
@@ -40,19 +41,23 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()}
 
 
-def _read_text_columns(spark: SparkSession, files: list[str]) -> DataFrame:
+def _read_text_columns(spark: SparkSession, files: list[str], line_breaks: bool) -> DataFrame:
     """The event columns, as text, of CSV files that share a header."""
     reader = spark.read.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
-    raw = reader.option("quote", '"').option("escape", '"').option("mode", "FAILFAST").csv(files)
+    raw = reader.option("quote", '"').option("escape", '"').option("mode", "FAILFAST").option("multiLine", line_breaks).csv(files)
     present = set(raw.columns)
     return raw.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in EVENT_COLUMNS])
 
 
-def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed events from CSV files, each bound by its own header; missing columns are NULL, unknown ones dropped."""
+def read_payment_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Typed events from CSV files, each bound by its own header; missing columns are NULL, unknown ones dropped.
+
+    Where a line ends can only be told by reading a file from its start, so each
+    file is one task. If no field holds a line break, ``line_breaks=False`` lets Spark split large files.
+    """
     raw = None
     for _, files in sorted(_files_by_header(spark, path).items()):
-        part = _read_text_columns(spark, files)
+        part = _read_text_columns(spark, files, line_breaks)
         raw = part if raw is None else raw.unionByName(part)
     if raw is None:
         raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in EVENT_COLUMNS))
@@ -66,10 +71,9 @@ def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_event_dates(raw.select(*[v.alias(c) for c, v in text.items()]))
 
 
-def write_edges_csv(edges: DataFrame, base: str) -> str:
-    """Write the flow edges as one CSV file with a header, in their order, as a new version.
+def write_one_csv(rows: DataFrame, location: str) -> str:
+    """Replace the CSV file with a header in the folder ``location``.
 
-    The edge list is a handful of rows from one generator, so a single
-    partition keeps its order.
+    For results of a few rows that already come in their order: they go through a single task.
     """
-    return versions.write_version(edges.coalesce(1), base, fmt="csv", header="true")
+    return replace_table(rows.coalesce(1), location, fmt="csv", header="true", escape='"')

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Layout version of job folders; a change of checkpoint or table layout bumps it
 # so that a new release never resumes from state it cannot read.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -34,9 +34,14 @@ def test_revenue_triangle_keeps_late_weeks(spark, scratch):
 
 def test_six_week_value_counts_to_day_42_and_leaves_recent_users_out(spark, scratch):
     rows = [event("a", "free_trial", 0), event("a", "recurrent", 7), event("a", "recurrent", 42), event("a", "recurrent", 43)]
-    rows += [event("b", "free_trial", 1), event("c", "free_trial", 2), event("c", "recurrent", 9), event(None, "free_trial", 0)]
+    rows += [event("b", "free_trial", 1), *(event("b", "recurrent", 8, copy=k) for k in range(6)), event(None, "free_trial", 0)]
+    rows += [event("c", "free_trial", 2), event("c", "recurrent", 9)]
     got = value.six_week_ltv(spark, table(spark, scratch, rows)).first()
-    assert (got["trial_users"], got["payments"], got["payments_per_user"]) == (2, 2, 1.0) and abs(got["ltv"] - 3.493) < 1e-12
+    assert tuple(got)[:-1] == (2, 1, 2, 2, 1, 1, 1) and abs(got["ltv"] - 3.493 * 7 / 2) < 1e-12
+
+
+def test_six_week_value_of_an_empty_table(spark, scratch):
+    assert tuple(value.six_week_ltv(spark, table(spark, scratch, [])).first()) == (0, 0, 0, 0, 0, 0, 0, None)
 
 
 def test_preview_shows_ten_rows_of_the_table(spark, data_root):

@@ -119,19 +119,20 @@ def test_fields_equal_python_csv_on_hard_lines(spark):
 
 def test_quarantine_and_summary_are_written(spark, data_root):
     from subfunnel.plans import exports as export_jobs
-    from subfunnel.sources import versions
     from subfunnel.workspace import job_dir
 
     root = os.path.join(data_root, "sf0.01")
     lines = spark.read.parquet(os.path.join(root, "payment_exports.parquet"))
     want = brute_force([tuple(r) for r in lines.collect()])
     source = os.path.join(root, "payment_exports.parquet")
-    for _ in range(2):
-        assert export_jobs.csv_export_ingest(spark, root).count() == sum(v[0] == "good" for v in want.values())
-    bad = versions.read_latest(spark, f"{job_dir(spark, 'csv_export_ingest', source)}/quarantine").collect()
+    good = sum(v[0] == "good" for v in want.values())
+    for _ in range(3):
+        assert export_jobs.csv_export_ingest(spark, root).count() == good
+    assert spark.read.parquet(f"{job_dir(spark, 'csv_export_ingest', source)}/events").count() == good
+    bad = spark.read.parquet(f"{job_dir(spark, 'csv_export_ingest', source)}/quarantine").collect()
     assert {(r["file_name"], r["line_no"]): r["reason"] for r in bad} == {k: v[0] for k, v in want.items() if v[0] not in ("good", "blank")}
     export_jobs.sankey_export_job(spark, root)
-    assert versions.read_latest(spark, f"{job_dir(spark, 'sankey_export_job', source)}/summary_metrics").count() == 13
+    assert spark.read.parquet(f"{job_dir(spark, 'sankey_export_job', source)}/summary_metrics").count() == 13
 
 
 def test_sankey_export_writes_one_ordered_csv(spark, data_root):
@@ -178,6 +179,17 @@ def test_read_payment_csv_binds_every_file_by_its_own_header(spark, scratch):
     assert rows == [("U1", "Spain", 1), ("U2", "Chile", 2), ("U3", "Peru", 3), ("U4", "Cuba", 4)]
 
 
+def test_read_payment_csv_takes_line_breaks_in_quoted_fields(spark, scratch):
+    from subfunnel.sources.csv_files import read_payment_csv
+
+    # Made-up rows: line breaks, an empty line and doubled quotes within fields.
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as fh:
+        writer = csv.writer(fh)
+        writer.writerows([["user_id", "device_type", "event_date"], ["U1", "two\nlines", "2025-01-01"], ["U2", 'a "b"\n\n,c', "2025-01-02"], ["U3", "m", ""]])
+    rows = {r["user_id"]: (r["device_type"], r["event_date"] and r["event_date"].day) for r in read_payment_csv(spark, scratch).collect()}
+    assert rows == {"U1": ("two\nlines", 1), "U2": ('a "b"\n\n,c', 2), "U3": ("m", None)}
+
+
 def test_read_payment_csv_rejects_malformed_dates(spark, scratch):
     from subfunnel.sources.csv_files import read_payment_csv
 
