@@ -7,6 +7,7 @@ from subfunnel.functions.ratios import ratio
 from subfunnel.functions.stats import two_sided_normal_p
 from subfunnel.operators import cleaning, users
 from subfunnel.sources.tables import payment_events
+from subfunnel.workspace import checkpointed
 
 ATTRIBUTES = ["subscription_name", "country", "device_family", "device_type", "os_version", "language", "system_theme"]
 # Of the differences called significant, this share is expected to be chance.
@@ -48,4 +49,6 @@ def conversion_driver_scan(spark: SparkSession, root: str) -> DataFrame:
         "attribute", "value", "trial_users", "payers",
         conversion.alias("conversion"), others.alias("rest_conversion"), F.try_divide(conversion - others, spread).alias("z"),
     )
-    return reject_at_rate(tested.withColumn("p_value", two_sided_normal_p(F.col("z"))), "p_value").drop("p_value")
+    # The ranks need these rows three times, and they are few.
+    tested = checkpointed(tested.withColumn("p_value", two_sided_normal_p(F.col("z"))))
+    return reject_at_rate(tested, "p_value").drop("p_value")

@@ -7,6 +7,8 @@ PAYMENT_EXPORTS = "payment_exports"
 PRICE_PLANS = "price_plans"
 EXPERIMENT_ASSIGNMENTS = "experiment_assignments"
 AD_SPEND = "ad_spend"
+PRICE_HISTORY = "price_history"
+STORE_RECEIPTS = "store_receipts"
 
 
 def table_path(root: str, name: str) -> str:

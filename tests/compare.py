@@ -6,7 +6,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ["payment_events", "payment_exports", "price_plans", "experiment_assignments", "ad_spend"]
+TABLES = ["payment_events", "payment_exports", "price_plans", "experiment_assignments", "ad_spend", "price_history", "store_receipts"]
 
 
 def data_dir(scale: str) -> str:
