@@ -57,3 +57,48 @@ def test_lines_shared_by_neighbours_go_wherever_the_ranges_are_cut(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert p.extract_main_text(pages.union(pages)).count() == 2 * len(rows)
     assert p.extract_main_text(pages.where("false")).count() == 0
+
+
+def kept_lines(html):
+    return [t for t, kind in p.page_lines(html) if kind != p.DROPPED]
+
+
+def test_elements_end_where_html_ends_them():
+    # Made-up pages with adverts that are never closed.
+    assert kept_lines('<article><p>a</p><p class="ad">x<p>real text<p>more</article>') == ["a", "real text", "more"]
+    assert kept_lines('<ul><li class=ad>x<ul><li>y</ul>z<li>real</ul>') == ["real"]
+    assert kept_lines('<ul><li class=ad>x</ul><p>real') == ["real"]
+    assert kept_lines('<dl><dt class=ad>x<dd>real<dd class=ad>y</dl>more') == ["real", "more"]
+    assert kept_lines('<table><tr><td class=ad>x<table><tr><td>y</table><td>real<tr class=ad><td>z<tr><td>more</table>') == ["real", "more"]
+    assert kept_lines('<section><div class=ad><p>x</section>real') == ["real"]
+    assert kept_lines('<div><span class=ad>x<span>y</span>z</span>real <span>text</span></div>') == ["real text"]
+    assert kept_lines("<p title=it's>Hello</p><p title='a>b' class=\"ad\">x</p><p a==\"'>you</p>") == ["Hello", "you"]
+    assert kept_lines("<div>" * 50_000 + "deep" + "</div></p>" * 50_000 + "end") == ["deep", "end"]
+
+
+def test_copies_of_unmarked_pages_keep_their_text(spark):
+    rng = random.Random(10)
+    own = [[" ".join(prose(rng, 40).split()) for _ in range(4)] for _ in range(4)]
+
+    def page(paragraphs):
+        return "<div>Menu of the site</div>" + "".join(f"<p>{t}</p>" for t in paragraphs) + "<div>About the site</div>"
+
+    near = [*own[1][:3], own[1][3] + " changed"]
+    rows = [("http://a.example/1", page(own[0])), ("http://a.example/2", page(own[1])), ("https://a.example/2", page(own[1])), ("http://a.example/2?x=1", page(near)), ("http://a.example/3", page(own[2]))]
+    rows += [("http://b.example/1", page(own[3])), ("https://b.example/1", page(own[3]))]
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "page_id long, url string, html string")
+    got = [r.text.split("\n") for r in p.extract_main_text(pages).orderBy("page_id").collect()]
+    assert got[:5] == [own[0], own[1], own[1], near, own[2]]
+    # Nothing else of this site is known, so its menu can't be told.
+    assert got[5] == got[6] == ["Menu of the site", *own[3], "About the site"]
+
+
+def test_very_long_pages_are_aligned_in_little_memory():
+    import tracemalloc
+
+    lines = list(range(20_000))
+    tracemalloc.start()
+    pairs = p.common_lines(lines, [*lines[:10_000], -1, *lines[10_000:]])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs) == len(lines) and peak < 30e6
