@@ -2,16 +2,18 @@
 
 Four fixed patterns find e-mail addresses, IPv4 addresses, payment card numbers
 (with a valid check digit) and international phone numbers. A semi-Markov
-conditional random field adds what they miss: it cuts the words around digits
-and @ signs into segments, scores every candidate segment by features of the
+conditional random field adds what they miss: it cuts the words around digits,
+@ signs and values of passwords and the like into segments, scores every candidate segment by features of the
 whole span, and chooses borders and types together. It finds local phone
 numbers, addresses with a written-out @, card numbers and IPv6 addresses in other forms, and
-secrets such as tokens and passwords. Spans that overlap a pattern match are
+secrets such as tokens and passwords. Words end at white space and at the marks
+that separate values, so data without spaces is read like prose, whatever its length. Spans that overlap a pattern match are
 left out. Its training sentences are made up by ``training_sentences`` and hold no real
 data; training takes a second and gives the same model each time.
 
 Positions count code points, ends are exclusive. A missing or empty text has no
-spans. Rows are handled one by one, so repeated rows get the same result. Only
+spans. Rows are handled one by one, so repeated rows get the same result and a very long text
+takes memory for its own words only. Only
 ``doc_id`` and ``text`` are read.
 """
 
@@ -39,14 +41,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
-# Words with a digit, an @ or a written-out @, and up to three words on either side.
+# What is looked at: words with a digit, an @ or a written-out @, values given to a name for secrets, and up to three words on either side.
 _CUE = re.compile(r"[0-9@]|[(\[]at[)\]]")
-_NEAR = re.compile(r"(?:\S++\s++){0,3}+$")
-_WORD = re.compile(r"\S+")
+_GIVEN = re.compile(r"""=\s?["']?|:\s?["']""")
+_SECRET_NAME = re.compile(r"""(?i)(?:token|secret|password|passwd|pwd|api.?key)["']?\s?$""")
 _REACH = 3
-# A longer word is data without spaces, such as minified JSON; what stands between these marks counts as its words.
-_WORD_CHARS = 200
-_PIECE = re.compile(r"""[^\s,;"'{}<>=&|]+""")
+_WORD = re.compile(r"""[^\s,;"'{}<>=&|]+""")
 
 Span = tuple[int, int, int]
 
@@ -98,6 +98,7 @@ _CLUES = {
 }
 _CONTEXT = {
     "after a name for secrets": r"(?i)(?:token|secret|password|passwd|api.?key|key|bearer)\W*$",
+    "given to a name for secrets": r"""(?i)(?:token|secret|password|passwd|pwd|api.?key)["']?\s?(?:=\s?["']?|:\s?["'])$""",
     "after a name for phones": r"(?i)(?:phone|tel|call|mobile|fax)\W*$",
     "after a name for cards": r"(?i)(?:card|visa|mastercard)\W*$",
 }
@@ -161,6 +162,7 @@ def training_sentences(count: int = TRAINING_SENTENCES, seed: int = 4) -> list[l
         lambda: [(rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}"]), 4)],
         lambda: [(rng.choice(["phone:", "call", "tel."]), 0), (rng.choice([f"{digits(3)} {digits(7)}", digits(10)]), 4)],
         lambda: [(rng.choice(["token", "password", "api_key", "secret"]), 0), (rng.choice(["=", ":"]), 0), (f'"{code(rng.choice([24, 32, 40]))}"', 5)],
+        lambda: [(rng.choice(["password", "passwd", "secret"]), 0), (rng.choice(["=", ":"]), 0), (f'"{word()}{rng.choice(["", "-", "!"])}{word()}{rng.choice(["", digits(2)])}"', 5)],
     ]
     harmless = [
         lambda: [(f"{digits(1)}.{digits(1)}.", 0)],
@@ -174,6 +176,8 @@ def training_sentences(count: int = TRAINING_SENTENCES, seed: int = 4) -> list[l
         lambda: [(code(rng.choice([8, 12, 40])), 0)],
         lambda: [(f"{digits(4)}-{digits(2)}-{digits(2)}", 0)],
         lambda: [("@" + word(), 0)],
+        lambda: [(rng.choice(["password", "token", "secret"]), 0), (word(), 0), (digits(1), 0)],
+        lambda: [(word(), 0), (rng.choice(["=", ":"]), 0), (f'"{word()}{rng.choice(["", digits(2)])}"', 0)],
     ]
     out = []
     for _ in range(count):
@@ -192,13 +196,12 @@ def trained_model(count: int = TRAINING_SENTENCES) -> segments.Model:
         text, words, cut = "", [], []
         for piece, kind in sentence:
             start = len(words)
-            for w in piece.split():
-                words.append((len(text), len(text) + len(w)))
-                text += w + " "
-                if not kind:
-                    cut.append((len(words) - 1, len(words), 0))
+            words += [(len(text) + m.start(), len(text) + m.end()) for m in _WORD.finditer(piece)]
+            text += piece + " "
             if kind:
                 cut.append((start, len(words), kind))
+            else:
+                cut += [(k, k + 1, 0) for k in range(start, len(words))]
         features.append(_features(text, words)[0])
         lengths.append(len(words))
         cuts.append(cut)
@@ -208,14 +211,17 @@ def trained_model(count: int = TRAINING_SENTENCES) -> segments.Model:
     return segments.train(padded, np.array(lengths), cuts, 1 + len(KINDS))
 
 
-def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words that hold a cue or stand near one; very long words are cut at punctuation."""
-    words = []
-    for m in _WORD.finditer(text):
-        words += [m.span()] if m.end() - m.start() <= _WORD_CHARS else [piece.span() for piece in _PIECE.finditer(text, *m.span())]
+def _given_secrets(text: str) -> set[int]:
+    """Where values begin that are given to a name for secrets."""
+    return {m.end() for m in _GIVEN.finditer(text) if _SECRET_NAME.search(text[max(0, m.start() - 12) : m.start()])}
+
+
+def _stretches(text: str, given: set[int]) -> list[list[tuple[int, int]]]:
+    """Runs of words that hold a cue, are a given secret or stand near one."""
+    words = [m.span() for m in _WORD.finditer(text)]
     near = np.zeros(len(words) + 1, np.int64)
     for k, (a, b) in enumerate(words):
-        if _CUE.search(text, a, b):
+        if a in given or _CUE.search(text, a, b):
             near[max(0, k - _REACH)] += 1
             near[min(len(words), k + _REACH + 1)] -= 1
     out, last = [], -2
@@ -229,11 +235,12 @@ def _stretches(text: str) -> list[list[tuple[int, int]]]:
 
 def find_spans(text: str | None, model: segments.Model) -> list[tuple[int, int, int, bool]]:
     """Start, end, kind and whether a pattern found it, for all spans of a text by start and kind."""
-    if not text or not _CUE.search(text):
+    given = _given_secrets(text) if text else set()
+    if not text or not given and not _CUE.search(text):
         return []
     base = pattern_spans(text)
     out = [(*s, True) for s in base]
-    for words in _stretches(text):
+    for words in _stretches(text, given):
         features, spans = _features(text, words)
         for i, j, kind in segments.best(model, features):
             start, end = spans[i, j]

@@ -43,8 +43,10 @@ FOUND = {
     "please call (555) 123-4567 today": ("phone", "(555) 123-4567"),
     "write to anna [at] mail.example now": ("email", "anna [at] mail.example"),
     "paid by 4111.1111.1111.1111, thanks": ("card", "4111.1111.1111.1111"),
+    'with password = "correcthorsebattery" in it': ("secret", "correcthorsebattery"),
+    "set PASSWORD='correct-horse' first": ("secret", "correct-horse"),
 }
-CLEAN = ["Licensed under the Apache License, Version 2.0.", "it was 1984 and then 2025-01-31 or 12,500 km", "number 7536784127813051 4845168114407320 is none", "see chapter 3 of 12", "Licensed under CC BY-NC 4.0."]
+CLEAN = ["Licensed under the Apache License, Version 2.0.", "it was 1984 and then 2025-01-31 or 12,500 km", "number 7536784127813051 4845168114407320 is none", "see chapter 3 of 12", "Licensed under CC BY-NC 4.0.", "the password is kept secret: nobody knows it", 'a token="" of love = "affection" and the key: "none"', "his secret garden has 12 trees"]
 
 
 def test_the_model_adds_what_patterns_miss_and_leaves_clean_text():
@@ -60,13 +62,22 @@ def test_very_long_words_are_searched_too():
     rng, model = random.Random(4), p.trained_model()
     key, token = "".join(rng.choices("0123456789abcdef", k=300)), "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"
     line = '{"name":"ka","town":"' + "lo" * 120 + f'","phone":"555-123-4567","note":"mi","token":"{token}","end":"un"}}'
-    assert " " not in line and len(line) > p._WORD_CHARS
+    assert " " not in line
     for text, want in ((f'so token = "{key}" it', [("secret", key)]), (line, [("phone", "555-123-4567"), ("secret", token)])):
         assert [(p.KINDS[k], text[a:b]) for a, b, k, _ in p.find_spans(text, model)] == want
     for odd in ("(" * 300_000 + "1", "a" * 300_000 + "1b2", "1@" + "." * 300_000 + "@"):
         p.find_spans(odd, model)
 
 
+def test_length_of_a_line_without_spaces_changes_nothing():
+    # The secret and the number are made up for the test.
+    model, token = p.trained_model(), "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"
+    for town in ("lo", "lo" * 20, "lo" * 90, "lo" * 1000):
+        for line in ('{"town":"%s","phone":"555-123-4567","token":"%s"}', "town=%s&phone=555-123-4567&token=%s", "%s;phone;555-123-4567;token='%s'"):
+            text = line % (town, token)
+            assert [(p.KINDS[k], text[a:b]) for a, b, k, _ in p.find_spans(text, model)] == [("phone", "555-123-4567"), ("secret", token)], text[:80]
+
+
 def test_unseen_sentences_are_cut_right():
     model, right, total = p.trained_model(), 0, 0
     for sentence in p.training_sentences(300, seed=77):
