@@ -12,7 +12,8 @@ Works on tokenizer files of word-level BPE with an end-of-word suffix. Splitting
 into words and normalising follow the file. Special tokens written in a text
 become their ids. Decoding joins the tokens as the file says that has no
 decoder: by one space. A missing or empty text has no tokens; repeated words
-are encoded once per task as long as they fit a bounded cache.
+are encoded once per task as long as they fit a bounded cache. Repeated rows are encoded alike. A very long text
+takes memory in proportion to its length.
 """
 
 import gc
@@ -36,6 +37,8 @@ from subfunnel.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 100_000
+# Longer chunks, as in scripts without spaces, seldom come again and would fill the memory.
+CACHED_CHARS = 64
 
 _END = 0x10000  # added to the code of a word's last symbol
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split but not to the tokenizer
@@ -112,7 +115,8 @@ class ChunkTable(dict):
         found = self.older.get(chunk)
         if found is None:
             found = self.read_word(self.word(chunk.lower())) if chunk.isascii() and chunk.isalpha() else self._read_chunk(chunk)
-        self[chunk] = found
+        if len(chunk) <= CACHED_CHARS:
+            self[chunk] = found
         return found
 
     def _read_chunk(self, chunk: str):

@@ -15,14 +15,17 @@ by at least 85 % of their union, and linked texts form groups.
    ``SHORT_LIST`` classes gives its pairs. In a longer one each class is paired
    with the most typical classes of similar size in the list first.
 4. Pairs with ``MIN_MATCHES`` equal coordinates are confirmed on the full sets.
-5. Long lists whose classes are not all in one group by then are searched in full.
-   Lists with common classes are put together and cut into blocks, large groups apart
-   from the rest, and every two blocks that are not of one group are compared. Only one
+5. Long lists whose classes are not all in one group by then are searched in full: of two linked
+   classes, each has one of its rarest 15 % of shingles, and one more, in common with the other. Classes that so
+   share one across groups are put together and cut into blocks, large groups apart
+   from the rest, and every two blocks that are not of one group are compared. A notice that very many texts have
+   brings none of them here unless it is most of a text. Only one
    link between two groups is returned, so the rows stay few however many pairs there are.
 
 A pair at exactly 85 % has 40 of 64 equal coordinates but for one time in over
 100,000. A missing text or one without words has an empty set and is linked with
-nothing; so is a row without an id. Rows that share an id count as one document.
+nothing; so is a row without an id. Rows that share an id count as one document. A very long text is
+one row of its shingles, eight bytes each, and is read in full.
 Only ``doc_id`` and ``text`` are read.
 """
 
@@ -31,8 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.llm.components import connected_components
 from subfunnel.llm.texts import LOWER, NOT_SPACE, find_words, map_texts, mix, range_hashes, sliding_hashes, text_bytes
+from subfunnel.operators.components import connected_components
 from subfunnel.sources.tables import read_table
 from subfunnel.workspace import checkpointed
 
@@ -79,12 +82,12 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
     sets, at = shingle_sets(batch.column(1))
     full = np.flatnonzero(np.diff(at))
-    digest, signature = np.zeros((len(full), 2), np.uint64), np.zeros((len(full), COORDINATES), np.int32)
+    digest, signature = np.zeros((len(full), 2), np.uint64), np.zeros((len(full), COORDINATES), np.int64)
     if len(full):
         for k, salt in enumerate(_SALTS):
             digest[:, k] = np.add.reduceat(mix(sets ^ salt), at[full])
         for k, factor in enumerate(_FACTORS):
-            signature[:, k] = np.minimum.reduceat((sets * factor) >> np.uint64(32), at[full]).astype(np.uint32).view(np.int32)
+            signature[:, k] = np.minimum.reduceat(sets * factor, at[full]).view(np.int64)
     of = np.full(len(at) - 1, -1)
     of[full] = np.arange(len(full))
     pick = pa.array(of, mask=of < 0)
@@ -100,9 +103,10 @@ def _shingle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _shared_postings(classes: DataFrame) -> DataFrame:
     """``lists`` of every class that can reach the threshold: its postings that others have too, rarest first."""
-    postings = classes.select("id", "n_shingles", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("id", "n_shingles", F.expr("shiftleft(cast(coordinate as long), 32) + value").alias("posting"))
-    listed = postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
+    # Every coordinate has its own factor, so a value stands for its coordinate too.
+    postings = classes.select("id", "n_shingles", F.explode("signature").alias("posting"))
+    # Written first, so that the join reads both sides anew and Spark can split a posting that very many have.
+    listed = checkpointed(postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1"))
     return checkpointed(
         postings.join(listed, "posting")
         .groupBy("id", "n_shingles")
@@ -182,10 +186,38 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``ids``."""
+    texts = docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    return map_texts(texts, ["doc_id", "text"], _shingle_rows, "id long, shingles array<long>").where(F.size("shingles") > 0).dropDuplicates(["id"])
+
+
+def _rare_shared_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``posting``: the shingles by which classes (``id``, ``component``) can be linked across components.
+
+    With shingles ordered by how many classes have them, two linked classes share one of the first
+    15 % and one more of each. Those that a single class has come first and link nothing.
+    """
+    rows = _sets_of(members, docs).join(members, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("posting"))
+    counts = rows.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
+    ordered = rows.join(counts, "posting").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("lists"))
+    left = F.expr(f"n - ceil({MIN_PERCENT} * n / 100) + 1 - (n - size(lists))").cast("int")
+    first = ordered.withColumn("left", left).where("left > 0").select("id", "component", F.explode(F.slice("lists", F.lit(1), F.col("left"))).alias("list"))
+    return first.select("id", "component", "list.posting")
+
+
 def _links_in_long_lists(shared: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Links that join different ``groups`` within long lists, or None if each list is in one group."""
+
+    def mixed_lists(listed: DataFrame) -> DataFrame:
+        return checkpointed(listed.groupBy("posting").agg(F.min("id").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting", "leader"))
+
     listed = _prefixes(shared).where(F.col("length") > SHORT_LIST).select("id", "posting").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = checkpointed(listed.groupBy("posting").agg(F.min("id").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting", "leader"))
+    mixed = mixed_lists(listed)
+    if mixed.isEmpty():
+        return None
+    listed = checkpointed(_rare_shared_shingles(checkpointed(listed.join(mixed, "posting").select("id", "component").distinct()), docs))
+    mixed = mixed_lists(listed)
     if mixed.isEmpty():
         return None
     families = connected_components(listed.join(mixed, "posting").select(F.col("id").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("component", "family")
@@ -199,15 +231,14 @@ def _links_in_long_lists(shared: DataFrame, classes: DataFrame, groups: DataFram
     blocks = checkpointed(members.select("family", "cell", "block").distinct())
     pairs = blocks.alias("x").join(blocks.alias("y"), F.expr("x.family = y.family and x.block <= y.block and (x.cell is null or not x.cell <=> y.cell)"))
     sides = checkpointed(pairs.select(F.col("x.block").alias("p"), F.col("y.block").alias("q"), F.explode(F.expr("if(x.block = y.block, array((x.block as block, 0 as side)), array((x.block as block, 0 as side), (y.block as block, 1 as side)))")).alias("of")).select("p", "q", "of.*"))
-    sets = map_texts(docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), ["doc_id", "text"], _shingle_rows, "id long, shingles array<long>").where(F.size("shingles") > 0).dropDuplicates(["id"])
-    rows = members.drop("n_shingles").join(sets.withColumn("n_shingles", F.size("shingles").cast("long")), "id").join(sides, "block")
+    rows = members.drop("n_shingles").join(_sets_of(members, docs).withColumn("n_shingles", F.size("shingles").cast("long")), "id").join(sides, "block")
     return checkpointed(rows.select("p", "q", "id", "side", "component", "n_shingles", "signature", "shingles").groupBy("p", "q").applyInArrow(_link_blocks, "a long, b long"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = checkpointed(map_texts(docs, ["doc_id", "text"], _sketch, "doc_id long, n_shingles long, digest binary, signature array<int>"))
+    sketches = checkpointed(map_texts(docs, ["doc_id", "text"], _sketch, "doc_id long, n_shingles long, digest binary, signature array<long>"))
     same = sketches.where("digest is not null and doc_id is not null").groupBy("digest")
     classes = checkpointed(same.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
     shared = _shared_postings(classes)

@@ -9,11 +9,12 @@ neighbouring repeated chunks of a document make up a passage.
 
 A shared passage is found but for the part before its first border and after
 its last one, about 70 bytes on average; passages of which at least ``MIN_BYTES`` are left
-are reported. Sentences of up to twenty words that many documents share stay below that.
+are reported. Sentences of up to twenty words that many documents share stay below that. A shorter
+text is one chunk as a whole and is reported if it is a copy.
 
-Digests are counted before the shuffle; the chunks themselves then meet by digest, so a
-passage of very many documents makes for a large task. Rows that share an id count as one document. A missing or empty text has
-no passages, and neither does a row without an id. Only ``doc_id`` and ``text`` are read.
+Digests are counted before the shuffle. The counts are written before chunks are joined to them, so that
+Spark can split a passage that very many documents have. Rows that share an id count as one document. A missing or empty text has
+no passages, and neither does a row without an id. A very long text is cut by itself. Only ``doc_id`` and ``text`` are read.
 """
 
 from collections.abc import Iterator
@@ -26,11 +27,13 @@ from pyspark.sql.window import Window
 
 from subfunnel.llm.texts import map_texts, range_hashes, runs, text_bytes
 from subfunnel.sources.tables import read_table
+from subfunnel.workspace import checkpointed
 
 REACH = 20
 MIN_BYTES = 128
 
 _WINDOW = 32
+_WHOLE = np.uint64(0x5DEECE66D)
 _GEAR = np.random.default_rng(32).integers(1, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -63,31 +66,39 @@ def chunk_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return row, starts - at[row], ends - at[row], range_hashes(data, starts, ends)
 
 
-def _chunk_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _chunk_rows(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Chunks of every text, and each text of less than ``min_bytes`` as a whole."""
     row, start, end, digest = chunk_texts(batch.column(1))
+    data, at = text_bytes(batch.column(1))
+    size = np.diff(at)
+    short = np.flatnonzero((size > 0) & (size < min_bytes))
+    long = size[row] >= min_bytes
+    # Changed, so that a whole text doesn't equal a chunk of another.
+    whole = range_hashes(data, at[short], at[short + 1]) ^ _WHOLE
+    row, start, end, digest = (np.concatenate(parts) for parts in ((row[long], short), (start[long], 0 * short), (end[long], size[short]), (digest[long], whole)))
     # Equal chunks in a row are shared or not together, so one record stands for all of them.
     first = np.ones(len(row), bool)
     first[1:] = (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])
     last = np.append(first[1:], True)[: len(row)]
     row, start, end, digest = row[first], start[first], end[last], digest[first]
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest.view(np.int64))], ["doc_id", "start", "end", "digest"])
+    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest.view(np.int64)), pa.array(size[row] < min_bytes)], ["doc_id", "start", "end", "digest", "whole"])
 
 
-def _repeated_chunks(docs: DataFrame) -> DataFrame:
+def _repeated_chunks(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The chunks that other documents have too, with ``first``, the smallest id that has the chunk."""
-    chunks = map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), ["doc_id", "text"], _chunk_rows, "doc_id long, start int, end int, digest long")
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return chunks.join(shared, "digest").select("doc_id", "start", "end", "first")
+    chunks = map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), ["doc_id", "text"], lambda batch: _chunk_rows(batch, min_bytes), "doc_id long, start int, end int, digest long, whole boolean")
+    shared = checkpointed(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"))
+    return chunks.join(shared, "digest").select("doc_id", "start", "end", "first", "whole")
 
 
 def _passages(repeated: DataFrame, min_bytes: int) -> DataFrame:
-    """Neighbouring chunks put together, if they have ``min_bytes`` at least."""
+    """Neighbouring chunks put together, if they have ``min_bytes`` at least or are a whole text."""
     # A passage goes on while a chunk begins no later than where those before it end.
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     marked = repeated.withColumn("opens", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")).withColumn("passage", F.sum("opens").over(upto))
-    passages = marked.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
-    return passages.where(F.col("end") - F.col("start") >= min_bytes).select("doc_id", "start", "end", "first_doc_id")
+    passages = marked.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"), F.bool_or("whole").alias("whole"))
+    return passages.where(F.col("whole") | (F.col("end") - F.col("start") >= min_bytes)).select("doc_id", "start", "end", "first_doc_id")
 
 
 def find_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -96,7 +107,7 @@ def find_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     ``start`` and ``end`` are byte positions in the UTF-8 text, and ``first_doc_id`` is the
     smallest id that has a part of it.
     """
-    return _passages(_repeated_chunks(docs), min_bytes)
+    return _passages(_repeated_chunks(docs, min_bytes), min_bytes)
 
 
 def remove_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -104,7 +115,7 @@ def remove_shared_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
 
     Only chunks that an earlier document has are cut, so every chunk stays in the first document that has it.
     """
-    later = _passages(_repeated_chunks(docs).where("first < doc_id"), min_bytes)
+    later = _passages(_repeated_chunks(docs, min_bytes).where("first < doc_id"), min_bytes)
     cuts = later.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     joined = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("id"), "text").join(cuts, F.col("id") == F.col("of"), "left").select("document", "text", "cuts")
 

@@ -8,7 +8,7 @@ the rule that rejects most per second runs first, on all rows; the next one
 runs on what is left.
 
 A missing text has no words and is rejected; so is every text of fewer than
-20 words. Repeated rows are judged alike. Only ``doc_id`` and ``text`` are
+20 words. Repeated rows are judged alike, and a very long text is judged whole, by itself. Only ``doc_id`` and ``text`` are
 read, whatever other columns the table has.
 """
 
@@ -26,8 +26,8 @@ from subfunnel.sources.tables import read_table
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
-# Rows on which the order of the rules is estimated; it never changes a verdict.
-SAMPLE_ROWS = 2000
+# Rows of every partition on which the order of the rules is estimated; it never changes a verdict.
+SAMPLE_ROWS = 50
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
@@ -159,7 +159,10 @@ def _base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[int]:
-    """Positions of the rules by rejections per second of work, most first, measured on a sample of rows."""
+    """Positions of the rules by rejections per second of work, most first.
+
+    Every task measures them on its own first rows, so only times and counts leave it.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +173,8 @@ def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROW
                     rejected = int(rule(texts, counts).sum())
                     yield pa.RecordBatch.from_pydict({"rule": [k], "seconds": [time.perf_counter() - began], "rejected": [rejected]})
 
-    sample = docs.select("text").sample(0.1, 7).limit(sample_rows)
+    # The lower 33 bits of these ids number the rows of a partition.
+    sample = docs.select("text", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row")).where(F.col("row") < sample_rows).select("text")
     measured = sample.mapInArrow(measure, "rule long, seconds double, rejected long").groupBy("rule").agg(F.sum("seconds"), F.sum("rejected")).collect()
     worth = {k: (rejected + 1) / (seconds + 1e-9) for k, seconds, rejected in measured}
     return sorted(range(len(rules)), key=lambda k: (-worth.get(k, 0), k))

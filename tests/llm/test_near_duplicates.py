@@ -4,7 +4,6 @@ import re
 from odd_texts import ODD, clashing, documents, prose
 
 from subfunnel.llm import near_duplicates as n
-from subfunnel.llm.components import connected_components
 
 
 def plain_set(text):
@@ -73,6 +72,29 @@ def test_many_copies_without_a_common_original_are_one_group(spark):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(groups))
 
 
+def test_search_of_long_lists_joins_what_typical_copies_leave_apart(spark, monkeypatch):
+    rng = random.Random(1)
+    base = " ".join(prose(rng, 200).split())
+    texts = [changed(rng, base, 2) for _ in range(300)]
+    _, want = plain_groups(texts)
+    docs = documents(spark, texts)
+    assert {r.doc_id: r.component_id for r in n.group_near_duplicates(docs).collect()} == dict(enumerate(want))
+    monkeypatch.setattr(n, "_links_in_long_lists", lambda *_: None)
+    assert len({r.component_id for r in n.group_near_duplicates(docs).collect()}) > len(set(want))
+
+
+def test_a_common_notice_brings_no_texts_together(spark):
+    rng = random.Random(2)
+    notice = " ".join(prose(rng, 170).split())
+    texts = [f"{notice} {' '.join(prose(rng, 40).split())}" for _ in range(60)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    members = docs.selectExpr("doc_id as id", "doc_id as component")
+    assert n._rare_shared_shingles(members, docs).isEmpty()
+    # Where the notice is nearly all of a text, it does.
+    nearly = documents(spark, [f"{notice} {' '.join(prose(rng, 10).split())}" for _ in range(60)]).select("doc_id", "text")
+    assert n._rare_shared_shingles(members, nearly).select("id").distinct().count() == 60
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 50)
     docs = spark.createDataFrame([(3, text, "x"), (2, text, "y"), (2, text, "y"), (7, None, "z"), (None, text, "w")], "doc_id long, text string, kept string")
@@ -83,9 +105,3 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert n.group_near_duplicates(documents(spark, ["x"]).where("false")).count() == 0
-
-
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(40, 39), (200, 200)]
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 41)} | {200: 200}

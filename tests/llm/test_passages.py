@@ -69,6 +69,15 @@ def test_removal_keeps_the_first_occurrence(spark):
             assert kept[i] == text
 
 
+def test_copies_of_short_texts_go_as_a_whole(spark):
+    long = prose(random.Random(6), 60)
+    texts = ["A short notice.", "A short notice.", "A short notice. Not the same.", f"{long} A short notice.", "", None, ""]
+    found = {r.doc_id: (r.start, r.end, r.first_doc_id) for r in p.find_shared_passages(documents(spark, texts)).collect()}
+    assert found == {0: (0, 15, 0), 1: (0, 15, 0)}
+    left = [r.text for r in p.remove_shared_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], "", *texts[2:]]
+
+
 def test_the_first_of_equal_documents_keeps_what_no_earlier_one_has(spark, tmp_path):
     rng = random.Random(8)
     line, own = " ".join(prose(rng, 60).split()), " ".join(prose(rng, 150).split())
