@@ -8,7 +8,8 @@ by at least 85 % of their union, and linked texts form groups.
    on a class is one document, named by its smallest id.
 2. Every class posts itself under each of its 64 (coordinate, value) pairs. Values
    that no other class has are dropped, as are classes left with fewer than
-   ``MIN_MATCHES`` postings: they cannot reach the threshold.
+   ``MIN_MATCHES`` postings: they cannot reach the threshold. Two classes with that many
+   in common share one of the first 25 already, so most classes are ruled out by these alone.
 3. Among at least ``MIN_MATCHES`` common postings, one is in the prefix of both
    classes: the rarest postings of each, all but ``MIN_MATCHES - 1``. Only
    prefixes are merged, the long lists are skipped. A prefix list of up to
@@ -47,6 +48,8 @@ SHORT_LIST = 24
 # Classes and shingles of a block, on average at most.
 BLOCK_CLASSES = 256
 BLOCK_SHINGLES = 1 << 20
+# So many ids, or fewer, are sent to all tasks, so that whole texts needn't be shuffled to find them.
+BROADCAST_IDS = 500_000
 
 _RNG = np.random.default_rng(64)
 _FACTORS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,14 +104,25 @@ def _shingle_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(sets.view(np.int64)))], ["id", "shingles"])
 
 
-def _shared_postings(classes: DataFrame) -> DataFrame:
-    """``lists`` of every class that can reach the threshold: its postings that others have too, rarest first."""
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, a written table of distinct ids."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
+def _postings_of_several(classes: DataFrame, coordinates: int) -> DataFrame:
+    """``id``, ``n_shingles``, ``posting`` and ``length`` for the values among the first coordinates that several classes have."""
     # Every coordinate has its own factor, so a value stands for its coordinate too.
-    postings = classes.select("id", "n_shingles", F.explode("signature").alias("posting"))
+    postings = classes.select("id", "n_shingles", F.explode(F.slice("signature", 1, coordinates)).alias("posting"))
     # Written first, so that the join reads both sides anew and Spark can split a posting that very many have.
     listed = checkpointed(postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1"))
+    return postings.join(listed, "posting")
+
+
+def _shared_postings(classes: DataFrame) -> DataFrame:
+    """``lists`` of every class that can reach the threshold: its postings that others have too, rarest first."""
+    likely = checkpointed(_postings_of_several(classes, COORDINATES - MIN_MATCHES + 1).select("id").distinct())
     return checkpointed(
-        postings.join(listed, "posting")
+        _postings_of_several(_among(classes, likely), COORDINATES)
         .groupBy("id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("lists"))
         .where(F.size("lists") >= MIN_MATCHES)
@@ -151,8 +165,7 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = map_texts(docs.join(needed, "doc_id", "left_semi"), ["doc_id", "text"], _shingle_rows, "id long, shingles array<long>").dropDuplicates(["id"])
+    sets = _sets_of(checkpointed(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), docs)
     with_a = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a")
     both = with_a.join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b").withColumn("common", F.expr("size(array_intersect(of_a, of_b))"))
     return both.where(f"100 * common >= {MIN_PERCENT} * (size(of_a) + size(of_b) - common)").select("a", "b")
@@ -188,8 +201,8 @@ def _link_blocks(table: pa.Table) -> pa.Table:
 
 def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """``id`` and ``shingles`` of the documents in ``ids``."""
-    texts = docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return map_texts(texts, ["doc_id", "text"], _shingle_rows, "id long, shingles array<long>").where(F.size("shingles") > 0).dropDuplicates(["id"])
+    texts = _among(docs.select(F.col("doc_id").alias("id"), "text"), ids)
+    return map_texts(texts, ["id", "text"], _shingle_rows, "id long, shingles array<long>").where(F.size("shingles") > 0).dropDuplicates(["id"])
 
 
 def _rare_shared_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -198,7 +211,7 @@ def _rare_shared_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
     With shingles ordered by how many classes have them, two linked classes share one of the first
     15 % and one more of each. Those that a single class has come first and link nothing.
     """
-    rows = _sets_of(members, docs).join(members, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("posting"))
+    rows = _sets_of(members.select("id"), docs).join(members, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("posting"))
     counts = rows.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     ordered = rows.join(counts, "posting").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("length", "posting"))).alias("lists"))
     left = F.expr(f"n - ceil({MIN_PERCENT} * n / 100) + 1 - (n - size(lists))").cast("int")
@@ -231,7 +244,7 @@ def _links_in_long_lists(shared: DataFrame, classes: DataFrame, groups: DataFram
     blocks = checkpointed(members.select("family", "cell", "block").distinct())
     pairs = blocks.alias("x").join(blocks.alias("y"), F.expr("x.family = y.family and x.block <= y.block and (x.cell is null or not x.cell <=> y.cell)"))
     sides = checkpointed(pairs.select(F.col("x.block").alias("p"), F.col("y.block").alias("q"), F.explode(F.expr("if(x.block = y.block, array((x.block as block, 0 as side)), array((x.block as block, 0 as side), (y.block as block, 1 as side)))")).alias("of")).select("p", "q", "of.*"))
-    rows = members.drop("n_shingles").join(_sets_of(members, docs).withColumn("n_shingles", F.size("shingles").cast("long")), "id").join(sides, "block")
+    rows = members.drop("n_shingles").join(_sets_of(checkpointed(members.select("id")), docs).withColumn("n_shingles", F.size("shingles").cast("long")), "id").join(sides, "block")
     return checkpointed(rows.select("p", "q", "id", "side", "component", "n_shingles", "signature", "shingles").groupBy("p", "q").applyInArrow(_link_blocks, "a long, b long"))
 
 
