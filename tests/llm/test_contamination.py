@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 
@@ -57,3 +58,15 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["some words here"]), spark.createDataFrame([], "item_id string, text string")
     assert [(r.n_words, r.n_hit) for r in c.find_contamination(docs, items).collect()] == [(3, 0)]
     assert c.find_contamination(docs.where("false"), items).count() == 0
+
+
+def test_tables_of_a_block_stay_near_the_size_of_its_text():
+    rng = random.Random(4)
+    texts = [prose(rng, 300) for _ in range(300)]
+    size = sum(len(t.encode()) for t in texts)
+    block = c.compile_block([str(k) for k in range(len(texts))], texts)
+    copies = c.compile_block([str(k) for k in range(2 * len(texts))], texts * 2)
+    assert len(pickle.dumps(block)) < 12 * size + (1 << 20)
+    # Copies add items, not patterns.
+    assert [len(p.start) for p in copies.patterns] == [len(p.start) for p in block.patterns]
+    assert sum(len(p.items) for p in copies.patterns) == 2 * sum(len(p.items) for p in block.patterns)
