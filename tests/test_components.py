@@ -1,9 +1,26 @@
 """Connected components of made-up links."""
 
+from subfunnel.operators import components
 from subfunnel.operators.components import connected_components
+from subfunnel.workspace import checkpointed
 
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(40, 39), (200, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 41)} | {200: 200}
+
+
+def test_links_shrink_in_every_round(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        written = checkpointed(df)
+        if written.columns == ["a", "b"]:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(components, "checkpointed", counted)
+    chain = spark.range(2_000).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    assert sum(sizes) < 4 * sizes[0]
