@@ -36,7 +36,7 @@ from subfunnel.llm.texts import map_texts
 from subfunnel.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 # Longer chunks, as in scripts without spaces, seldom come again and would fill the memory.
 CACHED_CHARS = 64
 
@@ -137,10 +137,14 @@ class ChunkTable(dict):
         return self.special_split(text) if any(s in text for s in self.special) else [text]
 
     def chunks(self, text: str) -> list[str]:
-        """The text cut at white space. The table is halved first if it has grown too large."""
+        """The text cut into words, or at white space if it has characters beyond Latin. The table is halved first if it has grown too large."""
         if len(self) > CACHED_WORDS:
             self.older = dict(self)
             self.clear()
+        if text.isascii():
+            return self.split(text.lower())
+        if max(text) < "ɐ":
+            return self.split(unicodedata.normalize("NFC", text).lower())
         return regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
 
 
@@ -153,6 +157,7 @@ class BytePairEncoder(ChunkTable):
         self.tokens = [""] * (1 + max(vocabulary.values()))
         for token, k in vocabulary.items():
             self.tokens[k] = token
+        self.decimals = list(map(str, range(len(self.tokens))))
         self._learn_merges(self.ids, [m if isinstance(m, list) else m.split(" ") for m in self.spec["model"]["merges"]])
 
     def _learn_merges(self, ids: dict[str, int], merges: list[list[str]]) -> None:
@@ -273,7 +278,7 @@ def round_trip_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
         bpe, rows = encoder(path), []
         for text in batch.column(1).to_pylist():
             ids = bpe.encode(text or "")
-            rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+            rows.append((len(ids), hashlib.sha256(" ".join(map(bpe.decimals.__getitem__, ids)).encode()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
         columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
         return pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
