@@ -172,15 +172,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _link_blocks(table: pa.Table) -> pa.Table:
-    """Links between the classes of two blocks, or within one, that join all groups which any links of theirs join."""
-    ids, side, size = (table[k].to_numpy() for k in ("id", "side", "n_shingles"))
-    label = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+    """Links between the groups of two blocks, or within one, that join all groups which any links of their classes join."""
+    group, side, size = (table[k].to_numpy() for k in ("component", "side", "n_shingles"))
+    label = np.unique(group, return_inverse=True)[1]
     signature = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
     codes = np.unique(table["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
     at = np.concatenate([[0], np.cumsum(size)])
     seen, out = np.zeros(codes.max(initial=0) + 1, bool), []
     one = not side.any()
-    right = np.arange(len(ids)) if one else np.flatnonzero(side == 1)
+    right = np.arange(len(group)) if one else np.flatnonzero(side == 1)
     for x in np.flatnonzero(side == 0).tolist():
         near = right[x + 1 :] if one else right
         near = near[label[near] != label[x]]
@@ -194,7 +194,7 @@ def _link_blocks(table: pa.Table) -> pa.Table:
         seen[codes[at[x] : at[x + 1]]] = False
         for y in near[100 * common >= MIN_PERCENT * (size[x] + size[near] - common)].tolist():
             if label[y] != label[x]:
-                out.append((ids[x], ids[y]))
+                out.append((group[x], group[y]))
                 label[label == label[y]] = label[x]
     return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
@@ -220,7 +220,7 @@ def _rare_shared_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _links_in_long_lists(shared: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """Links that join different ``groups`` within long lists, or None if each list is in one group."""
+    """Links between different ``groups``, by their smallest ids, within long lists; None if each list is in one group."""
 
     def mixed_lists(listed: DataFrame) -> DataFrame:
         return checkpointed(listed.groupBy("posting").agg(F.min("id").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("posting", "leader"))
@@ -258,9 +258,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     links = checkpointed(_confirmed(checkpointed(_candidates(shared)), docs))
     groups = connected_components(links)
     more = _links_in_long_lists(shared, classes, groups, docs)
-    if more is not None:
-        groups = connected_components(links.union(more))
     named = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    if more is not None:
+        joined = connected_components(more).toDF("component_id", "joined")
+        named = named.join(joined, "component_id", "left").select("digest", F.coalesce("joined", "component_id").alias("component_id"))
     known = F.col("doc_id").isNotNull()
     out = sketches.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     return out.select("doc_id", "n_shingles", F.when(known, F.coalesce("component_id", "doc_id")).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 from subfunnel.workspace import checkpointed
 
+# Links that one task works on. So few are merged without a shuffle, however many partitions the session shuffles to.
+TASK_LINKS = 100_000
+
+
+def _small_sent(table: DataFrame, rows: int) -> DataFrame:
+    """``table``, sent to all tasks when joined if it has at most ``rows`` rows and those are few."""
+    return F.broadcast(table) if rows <= TASK_LINKS else table
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id in ``links`` (columns ``a`` and ``b``).
@@ -13,22 +21,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     drawn anew, among itself and its neighbours. Only links between different merged ids
     go on, so the tables shrink by a constant factor per round, whatever the
     shape of the links, and all rounds together write little more than the first.
-    Hot ids are aggregated before the shuffle.
+    Hot ids are aggregated before the shuffle. The number of tasks follows the
+    number of links left, so late rounds don't write a file for every partition.
     """
     both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    merges: list[DataFrame] = []
-    while not merges or not both.isEmpty():
+    left = both.count()
+    merges: list[tuple[DataFrame, int]] = []
+    while not merges or left:
+        tasks = 1 + left // TASK_LINKS
+        both = both.coalesce(tasks)
         turn = F.lit(len(merges))
         first = F.min(F.struct(F.xxhash64("b", turn).alias("order"), F.col("b").alias("id"))).alias("first")
         own = F.struct(F.xxhash64("a", turn).alias("order"), F.col("a").alias("id"))
-        merged = checkpointed(both.groupBy("a").agg(first).select(F.col("a").alias("id"), F.least("first", own)["id"].alias("into")))
-        merges.append(merged)
-        of_a, of_b = merged.toDF("a", "into_a"), merged.toDF("b", "into_b")
+        merged = checkpointed(both.groupBy("a").agg(first).select(F.col("a").alias("id"), F.least("first", own)["id"].alias("into"))).coalesce(tasks)
+        merges.append((merged, left))
+        of_a, of_b = (_small_sent(merged.toDF(x, f"into_{x}"), left) for x in "ab")
         both = checkpointed(both.join(of_a, "a").join(of_b, "b").where("into_a != into_b").select(F.col("into_a").alias("a"), F.col("into_b").alias("b")).distinct())
-    found = merges.pop()
+        left = both.count()
+    found, rows = merges.pop()
     while merges:
-        later = found.toDF("into", "last")
-        found = merges.pop().join(later, "into", "left").select("id", F.coalesce("last", "into").alias("into"))
+        later = _small_sent(found.toDF("into", "last"), rows)
+        merged, rows = merges.pop()
+        found = merged.join(later, "into", "left").select("id", F.coalesce("last", "into").alias("into"))
     found = checkpointed(found)
     smallest = found.groupBy("into").agg(F.min("id").alias("component"))
-    return found.join(smallest, "into").select("id", "component")
+    return found.join(_small_sent(smallest, rows), "into").select("id", "component")

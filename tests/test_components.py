@@ -24,3 +24,31 @@ def test_links_shrink_in_every_round(spark, monkeypatch):
     chain = spark.range(2_000).selectExpr("id AS a", "id + 1 AS b")
     assert {r.component for r in connected_components(chain).collect()} == {0}
     assert sum(sizes) < 4 * sizes[0]
+
+
+def test_few_links_are_merged_in_one_task_whatever_the_shuffle_partitions(spark, monkeypatch):
+    partitions = []
+
+    def counted(df):
+        written = checkpointed(df)
+        partitions.append(written.rdd.getNumPartitions())
+        return written
+
+    monkeypatch.setattr(components, "checkpointed", counted)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = dict(connected_components(chain).collect())
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert found == dict.fromkeys(range(301), 0)
+    assert set(partitions[1:]) == {1}
+
+
+def test_many_links_are_merged_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 100)
+    links = spark.range(900).where("id % 300 != 299").selectExpr("id AS a", "id + 1 AS b")
+    assert dict(connected_components(links).collect()) == {i: i // 300 * 300 for i in range(900)}
