@@ -52,3 +52,39 @@ def test_many_links_are_merged_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_LINKS", 100)
     links = spark.range(900).where("id % 300 != 299").selectExpr("id AS a", "id + 1 AS b")
     assert dict(connected_components(links).collect()) == {i: i // 300 * 300 for i in range(900)}
+
+
+def test_few_links_take_few_jobs_however_long_their_chains(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        written.append(df.columns)
+        return checkpointed(df)
+
+    monkeypatch.setattr(components, "checkpointed", counted)
+    chain = spark.range(5_000).selectExpr("id AS a", "id + 1 AS b")
+    assert dict(connected_components(chain).collect()) == dict.fromkeys(range(5_001), 0)
+    assert len(written) == 2
+
+
+def test_many_links_shrink_in_every_round(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        written = checkpointed(df)
+        if written.columns == ["a", "b"]:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(components, "checkpointed", counted)
+    monkeypatch.setattr(components, "TASK_LINKS", 300)
+    chain = spark.range(2_000).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    assert len(sizes) > 2
+    assert sum(sizes) < 4 * sizes[0]
+
+
+def test_links_of_bytes_and_no_links(spark):
+    links = spark.createDataFrame([(b"b", b"c"), (b"c", b"a"), (b"x", b"y")], "a binary, b binary")
+    assert {bytes(r.id): bytes(r.component) for r in connected_components(links).collect()} == {b"a": b"a", b"b": b"a", b"c": b"a", b"x": b"x", b"y": b"x"}
+    assert connected_components(links.where("a = b")).isEmpty()
