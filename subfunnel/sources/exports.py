csv_export_ingest: match each date once and look up header names once per file

Symptom: Parsing 160,000 export lines took 5,708 task seconds per GB of input, 3,331 of them JVM CPU and 122 garbage collection.
Evidence: The optimizer copied the date parser into the filter and the columns, about 60 pattern matches per plan; the generated code was too large to compile as one stage, and every line searched its header for all twelve columns.
Fix: One pattern and one cast read a date, header positions are found once per file, lines without quotes are split at commas, and headers are dropped by line number before the join.
Effect: at 1 GB of input CPU 786 -> 317 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1696 -> 613 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.54 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 741 -> 312 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,7 +29,7 @@ DATE_COLUMNS = ("install_date", "event_date")
 # the closing one, or plain. Nothing is tried twice, so long fields cost no more than their length.
 FIELD = r'(?s),((?:"(?:[^"]++|"")*+(?:"[^,]*+|$))|[^,]*+)'
 QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?)$"
 
 STATUSES = ["blank", "field_count", "bad_date", "bad_refund", "good"]
 
@@ -42,21 +42,13 @@ def split_fields(text: Column) -> Column:
         inner = F.replace(F.regexp_extract(f, QUOTED, 1), F.lit('""'), F.lit('"'))
         return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, QUOTED, 2))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    # A line without a quote needs no pattern.
+    return F.when(text.contains('"'), F.transform(raw, unquote)).otherwise(F.split(text, ",", -1))
 
 
 def parse_timestamp(text: Column) -> Column:
     """'YYYY-MM-DD' (midnight) or 'YYYY-MM-DD HH:MM:SS' as timestamp_ntz; NULL if invalid."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DATE_PATTERN, i)
-
-    matched = text.rlike(DATE_PATTERN)
-    has_time = F.length(part(4)) > 0
-    hh = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    mi = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    ss = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hh, mi, ss)
-    return F.when(matched & (hh < 24) & (mi < 60) & (ss < 60), ts)
+    return F.regexp_extract(text, DATE_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def parse_refund(text: Column) -> Column:
@@ -70,15 +62,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("file_name", "line_no", text.alias("_text"))
     parsed = parsed.withColumn("_fields", split_fields(F.col("_text")))
     headers = parsed.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("_fields").alias("_header"))
-    data = parsed.join(headers, "file_name", "left")
-
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        v = F.when(pos > 0, F.try_element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        return F.when(v != F.lit(""), v)
-
-    raw = {c: field(c) for c in EVENT_COLUMNS}
-    data = data.select("file_name", "line_no", "_text", "_fields", "_header", *[raw[c].alias(f"_raw_{c}") for c in EVENT_COLUMNS])
+    # Names are looked up once per file; a column that the header lacks has the place -1.
+    places = [(F.array_position("_header", F.lit(c)) - 1).cast("int").alias(f"_at_{c}") for c in EVENT_COLUMNS]
+    data = parsed.join(headers.select("file_name", F.size("_header").alias("_width"), *places), "file_name", "left")
+    raw = [F.nullif(F.get("_fields", F.col(f"_at_{c}")), F.lit("")).alias(f"_raw_{c}") for c in EVENT_COLUMNS]
+    data = data.select("file_name", "line_no", "_text", "_fields", "_width", *raw)
     typed = {c: F.col(f"_raw_{c}") for c in EVENT_COLUMNS}
     for c in DATE_COLUMNS:
         typed[c] = parse_timestamp(F.col(f"_raw_{c}"))
@@ -90,7 +78,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("_text") == F.lit(""), F.lit("blank"))
-        .when(F.col("_header").isNull() | (F.size("_fields") != F.size("_header")), F.lit("field_count"))
+        .when(F.col("_width").isNull() | (F.size("_fields") != F.col("_width")), F.lit("field_count"))
         .when(bad_date, F.lit("bad_date"))
         .when(F.col("_raw_refund").isNotNull() & typed["refund"].isNull(), F.lit("bad_refund"))
         .otherwise(F.lit("good"))
@@ -103,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers with its status and typed event columns."""
-    return classify_lines(lines).where(F.col("status") != "header")
+    return classify_lines(lines).where(~F.col("line_no").eqNullSafe(1))
 
 
 def good_events(parsed: DataFrame) -> DataFrame:

@@ -117,6 +117,38 @@ def test_fields_equal_python_csv_on_hard_lines(spark):
     assert {r["i"]: r["fields"] for r in rows} == {i: next(csv.reader([t])) for i, t in enumerate(texts)}
 
 
+def test_dates_are_valid_calendar_values(spark):
+    good = {"2024-02-29": dt.datetime(2024, 2, 29), "0001-01-01 00:00:00": dt.datetime(1, 1, 1), "2025-12-31 23:59:59": dt.datetime(2025, 12, 31, 23, 59, 59), "2025-01-02\n": dt.datetime(2025, 1, 2)}
+    bad = ["2025-02-29", "2025-13-01", "2025-01-00", "2025-01-01 24:00:00", "2025-01-01 10:60:00", "2025-01-01 10:00:60", "2025-1-1", "2025-01-01T10:00:00",
+           " 2025-01-01", "2025-01-01 ", "2025-01-01 10:00", "2025-01-01 10:00:00Z", "2025-01-01 10:00:00.5", "12025-01-01", "+2025-01-01", "٢٠٢٥-01-01", "2025-01-02\u0085x", ""]
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad, "2025-01-03\u2028"]] + [(None,)], "t string")
+    got = {r["t"]: r["v"] for r in texts.select("t", exports.parse_timestamp(F.col("t")).alias("v")).collect()}
+    assert got == good | dict.fromkeys(bad) | {"2025-01-03\u2028": dt.datetime(2025, 1, 3), None: None}
+
+
+def test_missing_texts_and_repeated_headers(spark):
+    # Made-up export lines: a header that comes twice, a file without one, a header without text and a line without text.
+    rows = [
+        ("a", 1, "user_id,refund,user_id"), ("a", 1, "user_id,refund,user_id"), ("a", 2, "U1,t,U2"), ("a", 2, "U1,t,U2"), ("a", 3, None), ("a", 4, '"U,3",,'),
+        ("b", 2, "U1,t"), ("c", 1, None), ("c", 2, "U1"), ("c", 3, ""), (None, 1, "user_id"), (None, 2, "U1"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = Counter((r["file_name"], r["line_no"], r["status"], r["user_id"], r["refund"]) for r in exports.parse_export_lines(lines).collect())
+    assert got == Counter({
+        ("a", 2, "good", "U1", True): 2, ("a", 3, "good", None, None): 1, ("a", 4, "good", "U,3", None): 1, ("b", 2, "field_count", None, None): 1,
+        ("c", 2, "field_count", None, None): 1, ("c", 3, "blank", None, None): 1, (None, 2, "field_count", None, None): 1,
+    })
+
+
+def test_each_date_is_matched_once_per_step(spark):
+    lines = spark.createDataFrame([("a", 1, "user_id")], "file_name string, line_no long, line string")
+    parsed = exports.parse_export_lines(lines)
+    for table in (exports.good_events(parsed), exports.quarantine(parsed)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(exports.DATE_PATTERN) == 2 * len(exports.DATE_COLUMNS)  # in the filter and in the columns
+        assert "array_position" not in plan.partition("Join")[0]
+
+
 def test_quarantine_and_summary_are_written(spark, data_root):
     from subfunnel.plans import exports as export_jobs
     from subfunnel.workspace import job_dir
