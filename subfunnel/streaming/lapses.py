streaming_lapse_alerts: read every batch of events once

Symptom: 2.16 million events caused 8.51 million rows read and 337 task seconds per GB of input.
Evidence: Every batch was scanned with all its columns once for the latest event day and once for the users' active days; the stored days were then read twice, even when no earlier batch had any.
Fix: Only the five columns in use are read, the latest day comes from the stored days, and the first batch with clean events skips the search for affected users.
Effect: at 1 GB of input CPU 751 -> 492 s, shuffle 2.24 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.30 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 621 -> 235 MB; at 6 GB of input CPU 2578 -> 1612 s, shuffle 14.08 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 7.77 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 428 -> 268 MB; with hot keys, at 1 GB of input CPU 689 -> 499 s, shuffle 1.97 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 1.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 621 -> 201 MB.

@@ -17,6 +17,8 @@ from subfunnel.workspace import job_dir
 # A weekly subscriber has lapsed after so many days without a trial or payment.
 LAPSE_DAYS = 9
 
+# What active_days needs of an event.
+EVENT_FIELDS = ["user_id", "install_date", "event_date", "payment_type", "refund"]
 ACTIVITY_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("event_date", T.DateType()), T.StructField("paid", T.BooleanType())])
 CLOCK_SCHEMA = T.StructType([T.StructField("last_day", T.DateType())])
 ALERT_SCHEMA = T.StructType(
@@ -32,9 +34,12 @@ ALERT_KEY = ["user_id", "last_active_date"]
 
 
 def active_days(events: DataFrame) -> DataFrame:
-    """``user_id``, ``event_date`` and ``paid`` for every day on which a user started a trial or paid."""
-    active = events.where(is_clean() & F.col("user_id").isNotNull() & (is_trial() | is_payment()))
-    return active.groupBy("user_id", "event_date").agg(F.bool_or(is_payment()).alias("paid"))
+    """``user_id``, ``event_date`` and ``paid`` for every day on which a user started a trial or paid.
+
+    The days of all other clean events come without a ``user_id``: they only move the latest event day on.
+    """
+    user = F.when(is_trial() | is_payment(), F.col("user_id")).alias("user_id")
+    return events.where(is_clean()).groupBy(user, "event_date").agg(F.bool_or(is_payment()).alias("paid"))
 
 
 def find_lapses(days: DataFrame, last_day: dt.date) -> DataFrame:
@@ -60,23 +65,26 @@ class LapseAlerts:
     def __init__(self, spark: SparkSession, base: str):
         self.days, self.clock, self.alerts = (BatchTable(spark, f"{base}/{name}") for name in ("days", "clock", "alerts"))
 
-    def _last_day(self, before: int) -> dt.date | None:
-        """The latest clean event day of the batches before one."""
-        return self.clock.read_all(CLOCK_SCHEMA).where(F.col(BATCH_COLUMN) < before).agg(F.max("last_day")).first()[0]
+    def _last_days(self, batch_id: int) -> tuple[dt.date | None, dt.date | None]:
+        """The latest clean event day before a batch and after it."""
+        clock, last_day = self.clock.read_all(CLOCK_SCHEMA).where(F.col(BATCH_COLUMN) <= batch_id), F.col("last_day")
+        return tuple(clock.agg(F.max(F.when(F.col(BATCH_COLUMN) < batch_id, last_day)), F.max(last_day)).first())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.clock.write(batch.where(is_clean()).agg(F.max("event_date").alias("last_day")), batch_id)
         self.days.write(active_days(batch), batch_id)
-        was, now = self._last_day(batch_id), self._last_day(batch_id + 1)
+        stored = self.days.read_all(ACTIVITY_SCHEMA)
+        self.clock.write(stored.where(F.col(BATCH_COLUMN) == batch_id).agg(F.max("event_date").alias("last_day")), batch_id)
+        was, now = self._last_days(batch_id)
         if now is None:
             return
-        known = self.days.read_all(ACTIVITY_SCHEMA)
-        fell_due = F.col("event_date") < F.lit(now - dt.timedelta(days=LAPSE_DAYS))
+        days, held = stored.where(F.col("user_id").isNotNull()), self.current()
+        # The first batch with clean events holds all days there are, each once.
         if was is not None:
-            fell_due &= F.col("event_date") >= F.lit(was - dt.timedelta(days=LAPSE_DAYS))
-        users = known.where(fell_due | (F.col(BATCH_COLUMN) == batch_id)).select("user_id").distinct()
-        days = known.join(users, "user_id", "left_semi").groupBy("user_id", "event_date").agg(F.bool_or("paid").alias("paid"))
-        held = self.current().join(users, "user_id", "left_semi").select(*ALERT_KEY, F.col("payment_days").alias("held"))
+            fell_due = F.col("event_date").between(F.lit(was - dt.timedelta(days=LAPSE_DAYS)), F.lit(now - dt.timedelta(days=LAPSE_DAYS + 1)))
+            users = days.where(fell_due | (F.col(BATCH_COLUMN) == batch_id)).select("user_id").distinct()
+            days = days.join(users, "user_id", "left_semi").groupBy("user_id", "event_date").agg(F.bool_or("paid").alias("paid"))
+            held = held.join(users, "user_id", "left_semi")
+        held = held.select(*ALERT_KEY, F.col("payment_days").alias("held"))
         both = find_lapses(days, now).join(held, ALERT_KEY, "full_outer").where(~F.col("payment_days").eqNullSafe(F.col("held")))
         changes = both.select(
             *ALERT_KEY, F.date_add("last_active_date", LAPSE_DAYS + 1).alias("alert_date"), F.coalesce("payment_days", "held").alias("payment_days"), F.col("payment_days").isNull().alias("withdrawn")
@@ -96,7 +104,7 @@ def streaming_lapse_alerts(spark: SparkSession, root: str, max_files_per_trigger
     source = table_path(root, PAYMENT_EVENTS)
     base = job_dir(spark, "streaming_lapse_alerts", source)
     alerts = LapseAlerts(spark, base)
-    events = parquet_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger)
+    events = parquet_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger).select(*EVENT_FIELDS)
     run_to_end(events.writeStream.foreachBatch(alerts.merge), f"{base}/checkpoint")
     return alerts.current()
 

@@ -41,6 +41,24 @@ def test_alerts_fall_due_and_late_payments_correct_them(spark, scratch):
     assert written(spark, scratch) == [("a", day(0), 0, False), ("a", day(0), 0, True), ("b", day(7), 1, False), ("b", day(7), 2, False)]
 
 
+def test_a_batch_is_read_once(spark, scratch):
+    rows = [event("a", "free_trial", 0), event("a", "recurrent", 7), event("a", "recurrent", 7), event(None, "recurrent", 8), event("b", None, 30), event("b", "recurrent", 40, refund=True), event("b", "recurrent", None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    events = frame(spark, rows)
+    alerts = lapses.LapseAlerts(spark, scratch)
+    for batch_id in range(2):
+        alerts.merge(spark.createDataFrame(events.rdd.map(counted), events.schema), batch_id)
+        assert read.value == len(rows) * (batch_id + 1)
+        # The latest clean day is that of an event which is neither trial nor payment.
+        assert alerts.clock.read_all(lapses.CLOCK_SCHEMA).agg({"last_day": "max"}).first()[0] == day(30)
+        assert [tuple(r) for r in alerts.current().collect()] == [("a", day(7), day(17), 1)]
+
+
 def test_whole_feed_equals_sql(spark, data_root, scratch):
     for scale in ("sf0.01", "odd"):
         root = os.path.join(data_root, scale)
